@@ -11,10 +11,18 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.operators import hierarchy as H
+from starmart.plans import analytics as A
+from starmart.plans import approx as AP
 from starmart.plans import dimensions as D
+from starmart.plans import pipeline as P
 from starmart.plans import facts as FX
+from starmart.plans import quality as QL
+from starmart.plans import refresh as RF
 from starmart.plans import reports as R
+from starmart.session import fresh_dir
 from starmart.sources import staging as S
 
 RUN_DATE = "2024-12-31"
@@ -156,3 +164,251 @@ def genre_year_matrix(spark: SparkSession, source_dir: str,
     by_year = R.genre_yearly_revenue(star.fact_rows, star["dim_tracks"], star["dim_track_genre"],
                                      star["dim_genres"], star["dim_date"])
     return R.genre_year_matrix(by_year, years)
+
+
+# ------------------------------------------------------------ analytics
+
+def revenue_by_media_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.revenue_by_media_type(star.fact_rows, star.src["track"], star.src["media_type"])
+
+
+def revenue_by_artist(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.revenue_by_artist(star.fact_rows, star.src["track"], star.src["album"],
+                               star.src["artist"])
+
+
+def revenue_by_album(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.revenue_by_album(star.fact_rows, star.src["track"], star.src["album"])
+
+
+def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.monthly_revenue(star.fact_rows, star["dim_date"])
+
+
+def daily_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.daily_sales_summary(star.fact_rows, star["dim_date"])
+
+
+def hourly_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.hourly_sales_profile(star.fact_rows, star["dim_time"])
+
+
+def employee_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.employee_monthly_revenue(star.fact_rows, star["dim_date"])
+
+
+def billing_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.billing_country_revenue(star.fact_rows, star.src["invoice"])
+
+
+def invoice_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.invoice_summary(star.fact_rows, star.src["invoice"])
+
+
+def playlist_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.playlist_revenue(star.fact_rows, star.src["playlist"], star.src["playlist_track"],
+                              star.src["track"])
+
+
+def playlist_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = S.SourceSet(spark, raw_dir=source_dir)
+    return A.playlist_sizes(src["playlist"], src["playlist_track"], src["track"])
+
+
+def top_tracks_per_genre(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.top_tracks_per_genre(star.fact_rows, star["dim_track_genre"], star["dim_genres"],
+                                  star.src["track"], n)
+
+
+def customer_cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.customer_cohort_revenue(star.fact_rows, star["dim_date"])
+
+
+def _genre_year(star: Star) -> DataFrame:
+    return R.genre_yearly_revenue(star.fact_rows, star["dim_tracks"], star["dim_track_genre"],
+                                  star["dim_genres"], star["dim_date"])
+
+
+def genre_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.genre_share_by_year(_genre_year(Star(spark, source_dir)))
+
+
+def genre_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.genre_yoy_growth(_genre_year(Star(spark, source_dir)))
+
+
+def customers_without_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.customers_without_purchases(star.fact_rows, star.src["store_customer"])
+
+
+def tracks_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.tracks_never_sold(star.fact_rows, star.src["track"])
+
+
+def customer_rep_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.customer_rep_workload(star.fact_rows, star.src["store_customer"],
+                                   star.src["employee"])
+
+
+def track_catalog_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = S.SourceSet(spark, raw_dir=source_dir)
+    return A.track_catalog_enriched(src["track"], src["album"], src["artist"], src["genre"],
+                                    src["media_type"])
+
+
+def sales_by_dimensions(spark: SparkSession, source_dir: str,
+                        by=("customer_nationality", "year", "quarter")) -> DataFrame:
+    star = Star(spark, source_dir)
+    return A.sales_by_dimensions(star.fact_rows, star.dims, list(by))
+
+
+# ------------------------------------------------------------ hierarchy
+
+def employee_reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    return H.reporting_chain(S.SourceSet(spark, raw_dir=source_dir)["employee"])
+
+
+def manager_team_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    employee = star.src["employee"]
+    return H.team_revenue(employee, H.reporting_chain(employee), star.fact_rows)
+
+
+# ------------------------------------------------------------ data quality
+
+def dropped_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QL.dropped_sales_lines(S.SourceSet(spark, raw_dir=source_dir))
+
+
+def fact_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return QL.fact_source_reconciliation(star.src["invoice_line"], star.fact_rows,
+                                         QL.dropped_sales_lines(star.src))
+
+
+def invoice_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = S.SourceSet(spark, raw_dir=source_dir)
+    return QL.invoice_total_check(src["invoice"], src["invoice_line"])
+
+
+def duplicate_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QL.duplicate_line_report(S.SourceSet(spark, raw_dir=source_dir)["invoice_line"])
+
+
+def conflicting_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QL.conflicting_dimension_keys(S.SourceSet(spark, raw_dir=source_dir))
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return QL.orphan_references(S.SourceSet(spark, raw_dir=source_dir))
+
+
+# ------------------------------------------------------------ approximate tiles
+
+def approx_customers_per_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return AP.approx_customers_per_genre(star.fact_rows, star["dim_track_genre"],
+                                         star["dim_genres"])
+
+
+def approx_line_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return AP.approx_line_total_quantiles(star.fact_rows, star["dim_track_genre"],
+                                          star["dim_genres"])
+
+
+def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = Star(spark, source_dir)
+    return AP.approx_daily_distinct_customers(star.fact_rows, star["dim_date"])
+
+
+# ------------------------------------------------------------ pipeline jobs
+
+def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage all twelve sources into a new staging folder; rows read, staged, rejected."""
+    return P.stage_all(spark, source_dir, fresh_dir(spark, "staging"))
+
+
+def staging_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the list of declared-length violations as a table and return it."""
+    path = fresh_dir(spark, "violations")
+    staging_violations(spark, source_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _build(spark, source_dir, literal=False, **kw) -> P.StarBuild:
+    suffix = "_literal" if literal else ""
+    return P.StarBuild(spark, source_dir, fresh_dir(spark, "star" + suffix), as_of=RUN_DATE,
+                       literal=literal, star_namespace="etl_staging" + suffix,
+                       reporting_namespace="analysis" + suffix, **kw)
+
+
+def star_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the nightly job into a new root; (table_name, row_count) of the star."""
+    result = _build(spark, source_dir).run()
+    return P.counts_frame(spark, result.counts)
+
+
+def star_build_literal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nightly job in the literal grain; the fact's count is the sum of line weights."""
+    result = _build(spark, source_dir, literal=True).run()
+    return P.counts_frame(spark, result.counts, literal=True)
+
+
+def star_build_restart(spark: SparkSession, source_dir: str,
+                       stop_after: str = "dim_tracks") -> DataFrame:
+    """Stop a run after ``stop_after`` and resume it; the resumed run finishes the star."""
+    first = _build(spark, source_dir)
+    try:
+        first.run(stop_after=stop_after)
+    except P.StopRequested:
+        pass
+    resumed = P.StarBuild(spark, source_dir, first.root, run_id=first.run_id, as_of=RUN_DATE,
+                          star_namespace=first.star_ns, reporting_namespace=first.report_ns)
+    return P.counts_frame(spark, resumed.run().counts)
+
+
+def publish_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the star, publish the five views, and count what each view returns now."""
+    build = _build(spark, source_dir)
+    build.run()
+    out = None
+    for report in P.REPORT_NAMES:
+        part = build.view(report).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")) \
+            .select(F.lit(report).alias("view_name"), "row_count")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# ------------------------------------------------------------ refreshes
+
+def scd1_refresh_albums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the album dimension from the newer album extract (type 1)."""
+    src = S.SourceSet(spark, raw_dir=source_dir)
+    refreshed, rejected = RF.refresh_albums(D.dim_albums(src["album"]), RF.album_revision_rows(src))
+    root = fresh_dir(spark, "album_refresh")
+    rejected.write.parquet(f"{root}/quarantine")
+    return RF.publish_version(spark, refreshed, root, "dim_albums")
+
+
+def dim_tracks_after_album_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the track dimension against the refreshed album dimension."""
+    src = S.SourceSet(spark, raw_dir=source_dir)
+    refreshed, _ = RF.refresh_albums(D.dim_albums(src["album"]), RF.album_revision_rows(src))
+    root = fresh_dir(spark, "track_rebuild")
+    return RF.publish_version(spark, D.dim_tracks(src["track"], refreshed), root, "dim_tracks")

@@ -36,8 +36,16 @@ def sql_for(job: str) -> str:
     path = sql_file(job)
     if path is None:
         raise KeyError(job)
-    body = _strip_comments(path.read_text())
-    if body[:4].upper() == "WITH":
-        body = ",\n" + body[4:]
+    return compose(path.read_text())
+
+
+def compose(text: str) -> str:
+    """Prefix a final query (which may start with its own WITH) with the star CTEs."""
+    body = _strip_comments(text)
     prefix = "\n".join(_strip_comments(p.read_text()) for p in _PREFIX_FILES)
+    if body[:14].upper() == "WITH RECURSIVE":
+        body = ",\n" + body[14:]
+        prefix = "WITH RECURSIVE" + prefix[len("WITH"):]
+    elif body[:4].upper() == "WITH":
+        body = ",\n" + body[4:]
     return f"{prefix}\n{body}"
