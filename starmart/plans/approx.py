@@ -1,10 +1,12 @@
 """Approximate dashboard tiles: distinct buyers and line-revenue quantiles.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (a
-Greenwald-Khanna summary) keep a fixed-size sketch per group and merge sketches
-map-side, so a genre holding a third of all sales costs one sketch, not one
-task holding its rows. The error settings below keep the estimates inside a
-5% (distinct counts) and 1%-of-rank (quantiles) band.
+Distinct counts use the HLL sketch aggregate (``hll_sketch_agg``): it keeps
+an exact coupon list while a group is small and switches to registers as it
+grows, so a date with ten buyers is counted exactly and a genre with millions
+costs one fixed-size sketch. Quantiles use ``percentile_approx`` (a
+Greenwald-Khanna summary). Both merge map-side, so a genre holding a third of
+all sales costs one sketch, not one task holding its rows. The settings below
+keep estimates inside a 5% (distinct counts) and 1%-of-rank (quantiles) band.
 """
 
 from __future__ import annotations
@@ -12,12 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 5% is over 3 sigma away.
-DISTINCT_RSD = 0.01
+# log2 of the sketch's register count: relative standard error ~ 1.04 / 2**(14/2) = 0.8%,
+# so the 5% bound lies more than six standard errors away.
+HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
+def distinct_estimate(col: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), HLL_LG_K)).cast("double")
+
+
 def _with_genre(fact: DataFrame, bridge: DataFrame, genres: DataFrame, cols) -> DataFrame:
     return (
         fact.select(F.col("dim_tracks_trackId").alias("dim_track_trackId"), *cols)
@@ -30,7 +37,7 @@ def approx_customers_per_genre(fact: DataFrame, bridge: DataFrame, genres: DataF
     return (
         _with_genre(fact, bridge, genres, ["customerId"])
         .groupBy("genre_name")
-        .agg(F.approx_count_distinct("customerId", DISTINCT_RSD).cast("double")
+        .agg(distinct_estimate("customerId")
              .alias("customers_estimate"))
     )
 
@@ -51,6 +58,6 @@ def approx_daily_distinct_customers(fact: DataFrame, dim_date: DataFrame) -> Dat
         fact.where(F.col("dateId").isNotNull()).select("dateId", "customerId")
         .join(dim_date.select("dateId", "date"), "dateId")
         .groupBy("date")
-        .agg(F.approx_count_distinct("customerId", DISTINCT_RSD).cast("double")
+        .agg(distinct_estimate("customerId")
              .alias("customers_estimate"))
     )

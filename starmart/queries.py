@@ -23,7 +23,9 @@ from starmart.plans import quality as QL
 from starmart.plans import refresh as RF
 from starmart.plans import reports as R
 from starmart.session import fresh_dir
+from starmart.sources import csv_io as CSV
 from starmart.sources import staging as S
+from starmart.streaming import lines as ST
 
 RUN_DATE = "2024-12-31"
 
@@ -412,3 +414,45 @@ def dim_tracks_after_album_refresh(spark: SparkSession, source_dir: str) -> Data
     refreshed, _ = RF.refresh_albums(D.dim_albums(src["album"]), RF.album_revision_rows(src))
     root = fresh_dir(spark, "track_rebuild")
     return RF.publish_version(spark, D.dim_tracks(src["track"], refreshed), root, "dim_tracks")
+
+
+# ------------------------------------------------------------ CSV round trips
+
+def csv_roundtrip_invoice(spark: SparkSession, source_dir: str) -> DataFrame:
+    staged = S.SourceSet(spark, raw_dir=source_dir)["invoice"]
+    return CSV.roundtrip(spark, staged, "invoice", fresh_dir(spark, "csv-invoice"))
+
+
+def csv_roundtrip_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    staged = S.SourceSet(spark, raw_dir=source_dir)["store_customer"]
+    return CSV.roundtrip(spark, staged, "store_customer", fresh_dir(spark, "csv-customer"))
+
+
+# ------------------------------------------------------------ streaming
+
+def stream_line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the invoice lines through deduplication into a sink; return the sink."""
+    root = fresh_dir(spark, "stream-dedup")
+    lines = ST.line_stream(spark, source_dir, "invoice_line.parquet")
+    ST.run_dedup(lines, f"{root}/sink", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/sink")
+
+
+def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the invoice lines into the fact sink (and quarantine); return the sink."""
+    root = fresh_dir(spark, "stream-fact")
+    src = S.SourceSet(spark, raw_dir=source_dir)
+    lines = ST.line_stream(spark, source_dir, "invoice_line.parquet")
+    ST.run_fact_load(lines, src, ST.static_dims(src, RUN_DATE), f"{root}/fact",
+                     f"{root}/quarantine", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/fact").select(*ST.STREAM_FACT_COLUMNS)
+
+
+def stream_genre_yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain revenue per genre and year over the line stream; return the result table."""
+    root = fresh_dir(spark, "stream-genre-year")
+    src = S.SourceSet(spark, raw_dir=source_dir)
+    lines = ST.line_stream(spark, source_dir, "invoice_line.parquet")
+    ST.run_genre_year_revenue(lines, src, ST.static_dims(src, RUN_DATE), f"{root}/result",
+                              f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/result")

@@ -176,3 +176,25 @@ class SourceSet:
         return staged(self.spark, self.raw_dir, name, self.marker)
 
     __getitem__ = table
+
+
+class FrameSources(SourceSet):
+    """Staged sources from raw DataFrames already in hand (for example rows a
+    job received from another system); the staging rules apply as for files."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame],
+                 marker: str = NULL_MARKER):
+        self.spark = spark
+        self.frames = frames
+        self.marker = marker
+        self.raw_dir = None
+        self.staging_dir = None
+
+    def table(self, name: str) -> DataFrame:
+        raw = self.frames[name]
+        declared = struct_type(name)
+        bound = raw.select(*[F.col(f"`{have}`").cast(f.dataType).alias(f.name)
+                             for have, f in zip(raw.columns, declared.fields)])
+        return null_marker_to_null(bound, name, self.marker).where(~is_over_long(name))
+
+    __getitem__ = table
