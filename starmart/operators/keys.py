@@ -45,6 +45,7 @@ def with_row_key(
     order: Sequence[Column],
     num_partitions: int | None = None,
     start: int | Column = 1,
+    small_limit: int | None = None,
 ) -> DataFrame:
     """Add column ``key`` numbering the rows ``start, start+1, ...`` in ``order``.
 
@@ -52,9 +53,16 @@ def with_row_key(
     Rows tied on the whole ordering get distinct, arbitrary keys among the
     tied range. ``start`` may be a literal or a one-value scalar column such as
     the stored maximum plus one.
+
+    With ``small_limit``, the rows are counted first; up to that many rows are
+    numbered by one plain window (one task, no stored copy), more take the
+    partitioned path. Meant for tables that are usually small but not bounded.
     """
     from starmart.session import shared_dir
 
+    if small_limit is not None and df.count() <= small_limit:
+        return with_small_row_key(df, key, order, start)
+
     shared_dir(df.sparkSession)  # the checkpoint needs the shared folder
     n = num_partitions or default_partitions(df)
     stable = (

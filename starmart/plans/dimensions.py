@@ -113,9 +113,14 @@ def address_order():
     return (F.asc_nulls_last("Address"), F.asc_nulls_last("EmployeeId"))
 
 
+# Up to this many rows a table is numbered in one task (see with_row_key).
+SMALL_TABLE_ROWS = 2_000_000
+
+
 def dim_addresses(employee: DataFrame) -> DataFrame:
     """One row per employee with an address, numbered by address then employee id."""
-    return with_row_key(address_rows(employee), "adressId", address_order()).select(
+    return with_row_key(address_rows(employee), "adressId", address_order(),
+                        small_limit=SMALL_TABLE_ROWS).select(
         "adressId", "street", "postal_code", "city", "state"
     )
 

@@ -91,13 +91,11 @@ class StagingSet(S.SourceSet):
     def __init__(self, spark: SparkSession, staging_dir: str):
         super().__init__(spark, staging_dir=staging_dir)
 
-    def table(self, name: str) -> DataFrame:
+    def _load(self, name: str) -> DataFrame:
         rows = _staging_rows(self.spark, self.staging_dir, name)
         return rows.where(F.col("__status") == "staged").select(
             *[f.name for f in struct_type(name).fields])
 
-    __getitem__ = table
-
     def quarantine(self, name: str) -> DataFrame:
         rows = _staging_rows(self.spark, self.staging_dir, name)
         return rows.where(F.col("__status") == "rejected").select(

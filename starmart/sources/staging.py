@@ -30,18 +30,13 @@ def source_path(source_dir: str, source: str) -> str:
 
 
 def read_raw(spark: SparkSession, source_dir: str, source: str) -> DataFrame:
-    """Read one raw extract and bind its columns by position to the declared schema."""
-    raw = spark.read.parquet(source_path(source_dir, source))
-    declared = struct_type(source)
-    if len(raw.columns) != len(declared.fields):
-        raise ValueError(
-            f"{source}: {len(raw.columns)} columns in the extract, "
-            f"{len(declared.fields)} declared"
-        )
-    return raw.select(
-        *[F.col(f"`{have}`").cast(field.dataType).alias(field.name)
-          for have, field in zip(raw.columns, declared.fields)]
-    )
+    """Read one raw parquet extract under its declared schema.
+
+    Parquet columns bind by name, so the declared schema is handed to the
+    reader: no schema inference, and every later projection prunes the scan.
+    (CSV extracts bind by position; see ``starmart.sources.csv_io``.)
+    """
+    return spark.read.schema(struct_type(source)).parquet(source_path(source_dir, source))
 
 
 def null_marker_to_null(df: DataFrame, source: str, marker: str = NULL_MARKER) -> DataFrame:
@@ -168,14 +163,23 @@ class SourceSet:
         self.raw_dir = raw_dir
         self.staging_dir = staging_dir
         self.marker = marker
+        self._frames: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        # One DataFrame per source: files are listed once, and repeated uses
+        # share one plan subtree, which lets Spark reuse its exchanges.
+        if name not in self._frames:
+            self._frames[name] = self._load(name)
+        return self._frames[name]
+
+    def _load(self, name: str) -> DataFrame:
         if self.staging_dir is not None:
             return self.spark.read.schema(struct_type(name)).parquet(
                 source_path(self.staging_dir, name))
         return staged(self.spark, self.raw_dir, name, self.marker)
 
-    __getitem__ = table
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.table(name)
 
 
 class FrameSources(SourceSet):
@@ -189,12 +193,11 @@ class FrameSources(SourceSet):
         self.marker = marker
         self.raw_dir = None
         self.staging_dir = None
+        self._frames = {}
 
-    def table(self, name: str) -> DataFrame:
+    def _load(self, name: str) -> DataFrame:
         raw = self.frames[name]
         declared = struct_type(name)
         bound = raw.select(*[F.col(f"`{have}`").cast(f.dataType).alias(f.name)
                              for have, f in zip(raw.columns, declared.fields)])
         return null_marker_to_null(bound, name, self.marker).where(~is_over_long(name))
-
-    __getitem__ = table
