@@ -22,6 +22,7 @@ uninterrupted one.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,11 +117,18 @@ def staging_counts(spark: SparkSession, staging_dir: str, sources) -> DataFrame:
     return out
 
 
+# Independent writes (sources, dimensions) are submitted as concurrent Spark jobs.
+PARALLEL_WRITES = 8
+
+
 def stage_all(spark: SparkSession, source_dir: str, staging_dir: str, sources=None) -> DataFrame:
-    """Stage every source and write the quarantine table; returns the staging counts."""
+    """Stage every source and write the quarantine table; returns the staging counts.
+
+    The sources are independent, so their writes run as concurrent jobs.
+    """
     sources = tuple(sources or S.SOURCES)
-    for source in sources:
-        write_staging(spark, source_dir, staging_dir, source)
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        list(pool.map(lambda s: write_staging(spark, source_dir, staging_dir, s), sources))
     staged = StagingSet(spark, staging_dir)
     quarantine = None
     for source in sources:
@@ -185,18 +193,26 @@ class StarBuild:
 
     # ---------------------------------------------------------- steps
 
-    def _write_version(self, table: str, df: DataFrame, done: dict) -> None:
-        if table in done:
-            path, _ = done[table]
-        else:
-            path = f"{self.root}/tables/{table}/{self.run_id}-{uuid.uuid4().hex[:8]}"
-            df.write.mode("errorifexists").parquet(path)
-            written = self.spark.read.parquet(path)
-            rows = (written.agg(F.sum("w")).first()[0] if table == "fact_sales" and self.literal
-                    else written.count())
-            self._record(table, path, int(rows or 0))
-            done[table] = (path, int(rows or 0))
-        self._point_table(table, path)
+    def _write_new(self, table: str, df: DataFrame) -> tuple[str, int]:
+        """Write one table version to a new folder and record it; returns (path, rows)."""
+        path = f"{self.root}/tables/{table}/{self.run_id}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        written = self.spark.read.parquet(path)
+        rows = (written.agg(F.sum("w")).first()[0] if table == "fact_sales" and self.literal
+                else written.count())
+        self._record(table, path, int(rows or 0))
+        return path, int(rows or 0)
+
+    def _write_versions(self, tables: list[str], builders: dict, done: dict) -> None:
+        """Write the unfinished tables concurrently, then point the catalog at
+        each table's finished version (on this thread, in order)."""
+        todo = [t for t in tables if t not in done]
+        with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+            results = list(pool.map(lambda t: (t, self._write_new(t, builders[t]())), todo))
+        for table, written in results:
+            done[table] = written
+        for table in tables:
+            self._point_table(table, done[table][0])
 
     def run(self, stop_after: str | None = None) -> BuildResult:
         spark = self.spark
@@ -227,18 +243,21 @@ class StarBuild:
             "dim_date": lambda: (D.dim_date_literal(src["invoice"]) if self.literal
                                  else D.dim_date(src["invoice"])),
         }
-        for table, build in builders.items():
-            self._write_version(table, build(), done)
+        first_wave = [t for t in builders if t != "dim_tracks"]
+        self._write_versions(first_wave, builders, done)
+        for table in first_wave:
             checkpoint(table)
+        self._write_versions(["dim_tracks"], builders, done)  # reads the saved dim_albums
+        checkpoint("dim_tracks")
 
-        self._write_version("fact_sales", self._fact(src), done)
+        self._write_versions(["fact_sales"], {"fact_sales": lambda: self._fact(src)}, done)
         checkpoint("fact_sales")
 
         if "drop_staging" not in done:
             delete_path(spark, self.staging_dir)
             self._record("drop_staging", self.staging_dir, 0)
         self.publish_views()
-        counts = {t: self._progress()[t][1] for t in STAR_TABLES}
+        counts = {t: done[t][1] for t in STAR_TABLES}
         return BuildResult(self.run_id, self.root, counts)
 
     def _fact(self, src: S.SourceSet) -> DataFrame:
