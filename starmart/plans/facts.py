@@ -52,6 +52,18 @@ def first_address_per_street(addresses: DataFrame) -> DataFrame:
     return addresses.groupBy("street").agg(F.min("adressId").alias("adressId"))
 
 
+def customer_reps(src: SourceSet) -> DataFrame:
+    """(CustomerId, employeeId) per staged customer: the rep when it is a staged employee.
+
+    Resolved on the customer table, which is far smaller than the invoices; a
+    few reps own most customers, so this keeps that skewed lookup small.
+    """
+    cust = src["store_customer"].select("CustomerId", "SupportRepId")
+    reps = src["employee"].select(F.col("EmployeeId").alias("employeeId"))
+    return cust.join(reps, F.col("SupportRepId") == F.col("employeeId"), "left").select(
+        "CustomerId", "employeeId")
+
+
 def invoice_keys(src: SourceSet, dim_date: DataFrame, dim_time: DataFrame,
                  dim_addresses: DataFrame) -> DataFrame:
     """One row per staged invoice of a staged customer, with every fact key.
@@ -59,12 +71,9 @@ def invoice_keys(src: SourceSet, dim_date: DataFrame, dim_time: DataFrame,
     Columns: InvoiceId, InvoiceDate, customerId, employeeId, adressId, dateId, timeId.
     """
     inv = src["invoice"].select("InvoiceId", "CustomerId", "InvoiceDate", "BillingAddress")
-    cust = src["store_customer"].select("CustomerId", "SupportRepId")
-    reps = src["employee"].select(F.col("EmployeeId").alias("employeeId"))
     ts = F.col("InvoiceDate")
     return (
-        inv.join(cust, "CustomerId", "inner")
-        .join(reps, F.col("SupportRepId") == F.col("employeeId"), "left")
+        inv.join(customer_reps(src), "CustomerId", "inner")
         .join(first_address_per_street(dim_addresses),
               F.col("BillingAddress") == F.col("street"), "left")
         .withColumn("date", ts.cast("date"))
@@ -195,13 +204,8 @@ def expand_literal_fact(src: SourceSet, dim_date_lit: DataFrame, dim_time_lit: D
 def fact_rows_without_lookups(src: SourceSet) -> DataFrame:
     """Surviving lines with customer, employee and track keys only."""
     inv = src["invoice"].select("InvoiceId", "CustomerId")
-    cust = src["store_customer"].select("CustomerId", "SupportRepId")
-    reps = src["employee"].select(F.col("EmployeeId").alias("employeeId"))
-    inv_keys = (
-        inv.join(cust, "CustomerId", "inner")
-        .join(reps, F.col("SupportRepId") == F.col("employeeId"), "left")
-        .select("InvoiceId", F.col("CustomerId").alias("customerId"), "employeeId")
-    )
+    inv_keys = inv.join(customer_reps(src), "CustomerId", "inner").select(
+        "InvoiceId", F.col("CustomerId").alias("customerId"), "employeeId")
     return (
         src["invoice_line"]
         .join(inv_keys, "InvoiceId", "inner")
