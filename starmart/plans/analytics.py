@@ -356,3 +356,40 @@ def sales_by_dimensions(fact: DataFrame, dims: dict[str, DataFrame], by: Sequenc
         F.sum("units").cast("bigint").alias("units"),
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
         F.sum("n").cast("bigint").alias("sales_rows"))
+
+
+# (fact key, dimension table, dimension key) of every star link
+STAR_LINKS = (
+    ("dateId", "dim_date", "dateId"),
+    ("timeId", "dim_time", "timeId"),
+    ("customerId", "dim_customers", "customerId"),
+    ("employeeId", "dim_employees", "employeeId"),
+    ("adressId", "dim_addresses", "adressId"),
+    ("dim_tracks_trackId", "dim_tracks", "trackId"),
+)
+
+
+def star_key_integrity(fact: DataFrame, dims: dict[str, DataFrame], links=STAR_LINKS) -> DataFrame:
+    """Per fact key: rows carrying it, rows whose key finds no dimension row, and
+    rows whose key finds several (each of those multiplies every join on it).
+
+    Both sides are first reduced to one row per key value, so the check costs
+    two aggregations and one join of key counts per link.
+    """
+    out = None
+    for fact_key, table, dim_key in links:
+        per_key = (fact.where(F.col(fact_key).isNotNull()).groupBy(F.col(fact_key).alias("k"))
+                   .agg(F.count(F.lit(1)).alias("n")))
+        matches = dims[table].groupBy(F.col(dim_key).alias("k")).agg(F.count(F.lit(1)).alias("m"))
+        part = (
+            per_key.join(matches, "k", "left")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("fact_rows"),
+                 F.coalesce(F.sum(F.when(F.col("m").isNull(), F.col("n"))), F.lit(0))
+                 .cast("bigint").alias("unmatched_rows"),
+                 F.coalesce(F.sum(F.when(F.col("m") > 1, F.col("n"))), F.lit(0))
+                 .cast("bigint").alias("multi_matched_rows"))
+            .select(F.lit(fact_key).alias("key_column"), F.lit(table).alias("dimension"),
+                    "fact_rows", "unmatched_rows", "multi_matched_rows")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

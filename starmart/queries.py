@@ -456,3 +456,17 @@ def stream_genre_yearly_revenue(spark: SparkSession, source_dir: str) -> DataFra
     ST.run_genre_year_revenue(lines, src, ST.static_dims(src, RUN_DATE), f"{root}/result",
                               f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/result")
+
+
+# ------------------------------------------------------------ further star checks and rollups
+
+def star_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows per star link that find no, or several, dimension rows."""
+    star = Star(spark, source_dir)
+    return A.star_key_integrity(star.fact_rows, star.dims)
+
+
+def employee_nationality_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, revenue and sale rows per support-employee nationality and year."""
+    star = Star(spark, source_dir)
+    return A.sales_by_dimensions(star.fact_rows, star.dims, ["employee_nationality", "year"])

@@ -28,6 +28,9 @@ def build_session(master: str = "local[*]", app: str = "starmart",
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.ui.showConsoleProgress", "false")
+        # checkpointed copies (surrogate-key numbering, hierarchy rounds) are removed
+        # once the DataFrames that use them are garbage collected
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
