@@ -18,7 +18,7 @@ from starmart.session import shared_dir
 
 
 def ancestor_closure(edges: DataFrame, node: str, parent: str,
-                     checkpoint_every: int = 4, max_rounds: int = 10_000) -> DataFrame:
+                     checkpoint_every: int = 4) -> DataFrame:
     """All (node, ancestor, depth) pairs reachable by following ``parent``.
 
     ``edges`` has one row per node with its parent (nullable). Parents that
@@ -45,7 +45,9 @@ def ancestor_closure(edges: DataFrame, node: str, parent: str,
         if rounds % checkpoint_every == 0:
             frontier = frontier.checkpoint(eager=True)
             found = found.checkpoint(eager=True)
-        if frontier.isEmpty() or rounds > max_rounds:
+        # Every chain ends (null or unknown parent, or a repeated node), so the
+        # frontier empties after at most as many rounds as the longest chain.
+        if frontier.isEmpty():
             break
         step = (
             frontier.join(links, F.col("managerId") == F.col("__from"))

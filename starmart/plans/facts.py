@@ -137,7 +137,8 @@ def fact_sales(src: SourceSet, dims: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- literal grain
 
-def literal_invoice_weights(src: SourceSet, dim_addresses: DataFrame) -> DataFrame:
+def literal_invoice_weights(src: SourceSet, dim_addresses: DataFrame,
+                            with_counts: bool = False) -> DataFrame:
     """Per staged invoice: d, t, a match counts and the multiplicity w.
 
     d counts staged invoices on the same date, t those at the same time of day
@@ -160,6 +161,8 @@ def literal_invoice_weights(src: SourceSet, dim_addresses: DataFrame) -> DataFra
         .join(a_counts, F.col("BillingAddress") == F.col("street"), "left")
         .select(
             "InvoiceId",
+            *([F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("d", "t", "a")]
+              if with_counts else []),
             (F.greatest(one, F.coalesce(F.col("d").cast(WEIGHT_TYPE), one))
              * F.greatest(one, F.coalesce(F.col("t").cast(WEIGHT_TYPE), one))
              * F.greatest(one, F.coalesce(F.col("a").cast(WEIGHT_TYPE), one)))

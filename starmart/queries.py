@@ -28,6 +28,8 @@ from starmart.sources import staging as S
 from starmart.streaming import lines as ST
 
 RUN_DATE = "2024-12-31"
+# Catalog namespace in which refresh jobs make their refreshed tables current.
+REFRESH_NAMESPACE = "etl_refresh"
 
 
 class Star:
@@ -405,7 +407,7 @@ def scd1_refresh_albums(spark: SparkSession, source_dir: str) -> DataFrame:
     refreshed, rejected = RF.refresh_albums(D.dim_albums(src["album"]), RF.album_revision_rows(src))
     root = fresh_dir(spark, "album_refresh")
     rejected.write.parquet(f"{root}/quarantine")
-    return RF.publish_version(spark, refreshed, root, "dim_albums")
+    return RF.publish_version(spark, refreshed, root, "dim_albums", REFRESH_NAMESPACE)
 
 
 def dim_tracks_after_album_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -413,7 +415,8 @@ def dim_tracks_after_album_refresh(spark: SparkSession, source_dir: str) -> Data
     src = S.SourceSet(spark, raw_dir=source_dir)
     refreshed, _ = RF.refresh_albums(D.dim_albums(src["album"]), RF.album_revision_rows(src))
     root = fresh_dir(spark, "track_rebuild")
-    return RF.publish_version(spark, D.dim_tracks(src["track"], refreshed), root, "dim_tracks")
+    return RF.publish_version(spark, D.dim_tracks(src["track"], refreshed), root, "dim_tracks",
+                              REFRESH_NAMESPACE)
 
 
 # ------------------------------------------------------------ CSV round trips
@@ -470,3 +473,11 @@ def employee_nationality_revenue(spark: SparkSession, source_dir: str) -> DataFr
     """Units, revenue and sale rows per support-employee nationality and year."""
     star = Star(spark, source_dir)
     return A.sales_by_dimensions(star.fact_rows, star.dims, ["employee_nationality", "year"])
+
+
+def literal_line_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per kept line: how many literal date, time and address rows it matches, and its weight."""
+    star = Star(spark, source_dir)
+    counts = FX.literal_invoice_weights(star.src, star["dim_addresses"], with_counts=True)
+    return FX.kept_lines(star.src).join(counts, "InvoiceId").select(
+        "InvoiceLineId", "InvoiceId", "d", "t", "a", "w")
