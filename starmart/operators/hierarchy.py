@@ -4,8 +4,8 @@ Each round joins the current frontier of (node, ancestor, depth, path) rows
 with the parent edges, so round k finds every ancestor k steps up. A chain
 stops at a null parent, at a parent that is not a known node, and at a
 parent already on the chain (cycles, self-loops). The number of rounds is the
-longest chain, not the number of nodes; the frontier is checkpointed every few
-rounds to keep plans short. The path array holds only the ids of one chain.
+longest chain, not the number of nodes; each round's frontier is checkpointed,
+so plans stay short. The path array holds only the ids of one chain.
 """
 
 from __future__ import annotations
@@ -17,13 +17,16 @@ from starmart.functions.columns import MONEY_SUM
 from starmart.session import shared_dir
 
 
-def ancestor_closure(edges: DataFrame, node: str, parent: str,
-                     checkpoint_every: int = 4) -> DataFrame:
+def ancestor_closure(edges: DataFrame, node: str, parent: str) -> DataFrame:
     """All (node, ancestor, depth) pairs reachable by following ``parent``.
 
     ``edges`` has one row per node with its parent (nullable). Parents that
     are not nodes end a chain and are not output; an ancestor equal to the
     node itself or to any node already on the chain ends it as well.
+
+    The parent links and each round's frontier are stored with a reliable
+    checkpoint, so a round reads the previous one instead of recomputing the
+    whole chain, and the emptiness test costs one scan of a small table.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -31,25 +34,20 @@ def ancestor_closure(edges: DataFrame, node: str, parent: str,
         edges.where(F.col(parent).isNotNull())
         .select(F.col(node).alias("__from"), F.col(parent).alias("__to"))
         .join(edges.select(F.col(node).alias("__to")), "__to", "left_semi")
+        .checkpoint(eager=True)
     )
     frontier = links.select(
         F.col("__from").alias("employeeId"),
         F.col("__to").alias("managerId"),
         F.lit(1).cast("bigint").alias("depth"),
         F.array(F.col("__from")).alias("path"),
-    ).where(F.col("managerId") != F.col("employeeId"))
-    found = frontier.select("employeeId", "managerId", "depth")
-    rounds = 0
-    while True:
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            frontier = frontier.checkpoint(eager=True)
-            found = found.checkpoint(eager=True)
-        # Every chain ends (null or unknown parent, or a repeated node), so the
-        # frontier empties after at most as many rounds as the longest chain.
-        if frontier.isEmpty():
-            break
-        step = (
+    ).where(F.col("managerId") != F.col("employeeId")).checkpoint(eager=True)
+    rounds = []
+    # Every chain ends (null or unknown parent, or a repeated node), so the
+    # frontier empties after at most as many rounds as the longest chain.
+    while not frontier.isEmpty():
+        rounds.append(frontier.select("employeeId", "managerId", "depth"))
+        frontier = (
             frontier.join(links, F.col("managerId") == F.col("__from"))
             .select(
                 "employeeId",
@@ -58,9 +56,13 @@ def ancestor_closure(edges: DataFrame, node: str, parent: str,
                 F.array_append(F.col("path"), F.col("managerId")).alias("path"),
             )
             .where(~F.array_contains(F.col("path"), F.col("managerId")))
+            .checkpoint(eager=True)
         )
-        frontier = step
-        found = found.unionByName(step.select("employeeId", "managerId", "depth"))
+    if not rounds:
+        return frontier.select("employeeId", "managerId", "depth")
+    found = rounds[0]
+    for part in rounds[1:]:
+        found = found.unionByName(part)
     return found
 
 
