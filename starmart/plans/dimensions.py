@@ -181,18 +181,24 @@ def dim_time_literal(invoice: DataFrame) -> DataFrame:
     )
 
 
-def build_dimensions(src: SourceSet, as_of=None) -> dict[str, DataFrame]:
-    """The nine conformed dimensions and the bridge, keyed by table name."""
-    albums = dim_albums(src["album"])
-    return {
-        "dim_albums": albums,
-        "dim_artist": dim_artist(src["artist"]),
-        "dim_customers": dim_customers(src["store_customer"]),
-        "dim_employees": dim_employees(src["employee"], as_of),
-        "dim_track_genre": dim_track_genre(src["track"], src["genre"]),
-        "dim_tracks": dim_tracks(src["track"], albums),
-        "dim_genres": dim_genres(src["genre"]),
-        "dim_addresses": dim_addresses(src["employee"]),
-        "dim_time": dim_time(src["invoice"]),
-        "dim_date": dim_date(src["invoice"]),
+def build_dimensions(src: SourceSet, as_of=None, lazy: bool = False) -> dict:
+    """The nine conformed dimensions and the bridge, keyed by table name.
+
+    With ``lazy`` the values are zero-argument builders instead of DataFrames,
+    so a caller can build only the dimensions it reads.
+    """
+    builders = {
+        "dim_albums": lambda: dim_albums(src["album"]),
+        "dim_artist": lambda: dim_artist(src["artist"]),
+        "dim_customers": lambda: dim_customers(src["store_customer"]),
+        "dim_employees": lambda: dim_employees(src["employee"], as_of),
+        "dim_track_genre": lambda: dim_track_genre(src["track"], src["genre"]),
+        "dim_tracks": lambda: dim_tracks(src["track"], dim_albums(src["album"])),
+        "dim_genres": lambda: dim_genres(src["genre"]),
+        "dim_addresses": lambda: dim_addresses(src["employee"]),
+        "dim_time": lambda: dim_time(src["invoice"]),
+        "dim_date": lambda: dim_date(src["invoice"]),
     }
+    if lazy:
+        return builders
+    return {name: build() for name, build in builders.items()}

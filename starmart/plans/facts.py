@@ -64,27 +64,35 @@ def customer_reps(src: SourceSet) -> DataFrame:
         "CustomerId", "employeeId")
 
 
-def invoice_keys(src: SourceSet, dim_date: DataFrame, dim_time: DataFrame,
-                 dim_addresses: DataFrame) -> DataFrame:
-    """One row per staged invoice of a staged customer, with every fact key.
+LOOKUP_KEYS = ("adressId", "dateId", "timeId")
 
-    Columns: InvoiceId, InvoiceDate, customerId, employeeId, adressId, dateId, timeId.
+
+def invoice_keys(src: SourceSet, dim_date: DataFrame | None, dim_time: DataFrame | None,
+                 dim_addresses: DataFrame | None, need=LOOKUP_KEYS) -> DataFrame:
+    """One row per staged invoice of a staged customer, with its fact keys.
+
+    Columns: InvoiceId, InvoiceDate, customerId, employeeId, and those of
+    adressId, dateId and timeId named in ``need``. A report that reads none
+    of the date, time or address keys skips those lookups entirely (Catalyst
+    cannot drop an unused outer join on its own unless it can prove the
+    looked-up key unique).
     """
     inv = src["invoice"].select("InvoiceId", "CustomerId", "InvoiceDate", "BillingAddress")
     ts = F.col("InvoiceDate")
-    return (
-        inv.join(customer_reps(src), "CustomerId", "inner")
-        .join(first_address_per_street(dim_addresses),
-              F.col("BillingAddress") == F.col("street"), "left")
-        .withColumn("date", ts.cast("date"))
-        .join(dim_date.select("dateId", "date"), "date", "left")
-        .select("InvoiceId", "InvoiceDate", F.col("CustomerId").alias("customerId"),
-                "employeeId", "adressId", "dateId", *time_parts(ts))
-        .join(dim_time.select("timeId", "hour", "minute", "second"),
-              ["hour", "minute", "second"], "left")
-        .select("InvoiceId", "InvoiceDate", "customerId", "employeeId", "adressId",
-                "dateId", "timeId")
-    )
+    keys = inv.join(customer_reps(src), "CustomerId", "inner").withColumnRenamed(
+        "CustomerId", "customerId")
+    if "adressId" in need:
+        keys = keys.join(first_address_per_street(dim_addresses),
+                         F.col("BillingAddress") == F.col("street"), "left")
+    if "dateId" in need:
+        keys = keys.join(dim_date.select("dateId", F.col("date").alias("__date")),
+                         ts.cast("date") == F.col("__date"), "left")
+    if "timeId" in need:
+        keys = keys.select("*", *time_parts(ts)).join(
+            dim_time.select("timeId", "hour", "minute", "second"),
+            ["hour", "minute", "second"], "left")
+    return keys.select("InvoiceId", "InvoiceDate", "customerId", "employeeId",
+                       *[k for k in LOOKUP_KEYS if k in need])
 
 
 def kept_lines(src: SourceSet) -> DataFrame:
@@ -100,15 +108,18 @@ def kept_lines(src: SourceSet) -> DataFrame:
 
 
 def fact_rows(src: SourceSet, dims: dict[str, DataFrame],
-              invoice_weights: DataFrame | None = None) -> DataFrame:
-    """Surviving invoice lines with every key except ``salesId``.
+              invoice_weights: DataFrame | None = None, need=LOOKUP_KEYS) -> DataFrame:
+    """Surviving invoice lines with their keys, without ``salesId``.
 
     Also carries InvoiceId and InvoiceLineId, the leading ``salesId`` order.
-    Reports read this form directly: none of them needs ``salesId``. With
-    ``invoice_weights`` (InvoiceId, w) each row also carries its weight ``w``,
-    attached at invoice level before the lines are joined.
+    Reports read this form directly: none of them needs ``salesId``. ``need``
+    names the lookup keys (adressId, dateId, timeId) to resolve; the others
+    are left out. With ``invoice_weights`` (InvoiceId, w) each row also
+    carries its weight ``w``, attached at invoice level before the lines are
+    joined.
     """
-    keys = invoice_keys(src, dims["dim_date"], dims["dim_time"], dims["dim_addresses"])
+    keys = invoice_keys(src, dims.get("dim_date"), dims.get("dim_time"),
+                        dims.get("dim_addresses"), need)
     extra = []
     if invoice_weights is not None:
         keys = keys.join(invoice_weights, "InvoiceId", "inner")
@@ -120,7 +131,8 @@ def fact_rows(src: SourceSet, dims: dict[str, DataFrame],
         .select(
             "InvoiceId", "InvoiceLineId", "Quantity", "UnitPrice",
             line_total(F.col("Quantity"), F.col("UnitPrice")).alias("Total"),
-            "dateId", "timeId", "customerId", "employeeId", "adressId",
+            *[k for k in ("dateId", "timeId") if k in need], "customerId", "employeeId",
+            *[k for k in ("adressId",) if k in need],
             F.col("TrackId").alias("dim_tracks_trackId"), *extra,
         )
     )
@@ -171,14 +183,15 @@ def literal_invoice_weights(src: SourceSet, dim_addresses: DataFrame,
     )
 
 
-def weighted_fact_rows(src: SourceSet, dims: dict[str, DataFrame]) -> DataFrame:
+def weighted_fact_rows(src: SourceSet, dims: dict[str, DataFrame], need=LOOKUP_KEYS
+                       ) -> DataFrame:
     """Conformed fact rows, each with its literal multiplicity ``w``.
 
     ``sum(w * x)`` over these rows equals ``sum(x)`` over the literal fact, and
     ``sum(w)`` its row count, without materialising the repeated rows.
     """
     weights = literal_invoice_weights(src, dims["dim_addresses"])
-    return fact_rows(src, dims, invoice_weights=weights)
+    return fact_rows(src, dims, invoice_weights=weights, need=need)
 
 
 def expand_literal_fact(src: SourceSet, dim_date_lit: DataFrame, dim_time_lit: DataFrame,

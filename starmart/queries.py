@@ -8,6 +8,7 @@ date used for employee ages unless a caller passes another ``as_of``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,25 @@ RUN_DATE = "2024-12-31"
 REFRESH_NAMESPACE = "etl_refresh"
 
 
+class _LazyDims(Mapping):
+    """A read-only mapping of dimension name to DataFrame, built on first access."""
+
+    def __init__(self, make_builders):
+        self._builders = make_builders()
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
 class Star:
     """Staged sources, dimensions and fact rows of one extract, built lazily."""
 
@@ -42,16 +62,22 @@ class Star:
         self.src = S.SourceSet(spark, raw_dir=source_dir)
 
     @cached_property
-    def dims(self) -> dict[str, DataFrame]:
-        return D.build_dimensions(self.src, self.as_of)
+    def dims(self) -> Mapping[str, DataFrame]:
+        """The conformed dimensions, each built on first use only."""
+        return _LazyDims(lambda: D.build_dimensions(self.src, self.as_of, lazy=True))
 
     @cached_property
     def fact_rows(self) -> DataFrame:
+        """Fact rows with every key."""
         return FX.fact_rows(self.src, self.dims)
 
-    @cached_property
-    def weighted_rows(self) -> DataFrame:
-        return FX.weighted_fact_rows(self.src, self.dims)
+    def fact(self, *need: str) -> DataFrame:
+        """Fact rows resolving only the lookup keys (dateId, timeId, adressId) named."""
+        return FX.fact_rows(self.src, self.dims, need=need)
+
+    def weighted(self, *need: str) -> DataFrame:
+        """Literal-grain weighted fact rows resolving only the lookup keys named."""
+        return FX.weighted_fact_rows(self.src, self.dims, need=need)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.dims[name]
@@ -117,7 +143,8 @@ def fact_sales_literal(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ the five reports
 
 def _reports(star: Star, weighted: bool) -> dict:
-    fact = star.weighted_rows if weighted else star.fact_rows
+    rows = star.weighted if weighted else star.fact
+    fact = rows()
     return {
         "genre_track_sales_stats": lambda: R.genre_track_sales_stats(
             fact, star["dim_tracks"], star["dim_track_genre"], star["dim_genres"]),
@@ -128,7 +155,7 @@ def _reports(star: Star, weighted: bool) -> dict:
         "composer_performance_stats": lambda: R.composer_performance_stats(
             fact, star["dim_tracks"]),
         "genre_yearly_revenue_stats": lambda: R.genre_yearly_revenue_stats(
-            fact, star["dim_tracks"], star["dim_track_genre"], star["dim_genres"],
+            rows("dateId"), star["dim_tracks"], star["dim_track_genre"], star["dim_genres"],
             star["dim_date"]),
     }
 
@@ -165,7 +192,7 @@ def top_composers(spark: SparkSession, source_dir: str, k: int = 10) -> DataFram
 def genre_year_matrix(spark: SparkSession, source_dir: str,
                       years=(2021, 2022, 2023, 2024, 2025)) -> DataFrame:
     star = Star(spark, source_dir)
-    by_year = R.genre_yearly_revenue(star.fact_rows, star["dim_tracks"], star["dim_track_genre"],
+    by_year = R.genre_yearly_revenue(star.fact("dateId"), star["dim_tracks"], star["dim_track_genre"],
                                      star["dim_genres"], star["dim_date"])
     return R.genre_year_matrix(by_year, years)
 
@@ -174,53 +201,53 @@ def genre_year_matrix(spark: SparkSession, source_dir: str,
 
 def revenue_by_media_type(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.revenue_by_media_type(star.fact_rows, star.src["track"], star.src["media_type"])
+    return A.revenue_by_media_type(star.fact(), star.src["track"], star.src["media_type"])
 
 
 def revenue_by_artist(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.revenue_by_artist(star.fact_rows, star.src["track"], star.src["album"],
+    return A.revenue_by_artist(star.fact(), star.src["track"], star.src["album"],
                                star.src["artist"])
 
 
 def revenue_by_album(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.revenue_by_album(star.fact_rows, star.src["track"], star.src["album"])
+    return A.revenue_by_album(star.fact(), star.src["track"], star.src["album"])
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.monthly_revenue(star.fact_rows, star["dim_date"])
+    return A.monthly_revenue(star.fact("dateId"), star["dim_date"])
 
 
 def daily_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.daily_sales_summary(star.fact_rows, star["dim_date"])
+    return A.daily_sales_summary(star.fact("dateId"), star["dim_date"])
 
 
 def hourly_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.hourly_sales_profile(star.fact_rows, star["dim_time"])
+    return A.hourly_sales_profile(star.fact("timeId"), star["dim_time"])
 
 
 def employee_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.employee_monthly_revenue(star.fact_rows, star["dim_date"])
+    return A.employee_monthly_revenue(star.fact("dateId"), star["dim_date"])
 
 
 def billing_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.billing_country_revenue(star.fact_rows, star.src["invoice"])
+    return A.billing_country_revenue(star.fact(), star.src["invoice"])
 
 
 def invoice_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.invoice_summary(star.fact_rows, star.src["invoice"])
+    return A.invoice_summary(star.fact(), star.src["invoice"])
 
 
 def playlist_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.playlist_revenue(star.fact_rows, star.src["playlist"], star.src["playlist_track"],
+    return A.playlist_revenue(star.fact(), star.src["playlist"], star.src["playlist_track"],
                               star.src["track"])
 
 
@@ -231,17 +258,17 @@ def playlist_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_tracks_per_genre(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.top_tracks_per_genre(star.fact_rows, star["dim_track_genre"], star["dim_genres"],
+    return A.top_tracks_per_genre(star.fact(), star["dim_track_genre"], star["dim_genres"],
                                   star.src["track"], n)
 
 
 def customer_cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.customer_cohort_revenue(star.fact_rows, star["dim_date"])
+    return A.customer_cohort_revenue(star.fact("dateId"), star["dim_date"])
 
 
 def _genre_year(star: Star) -> DataFrame:
-    return R.genre_yearly_revenue(star.fact_rows, star["dim_tracks"], star["dim_track_genre"],
+    return R.genre_yearly_revenue(star.fact("dateId"), star["dim_tracks"], star["dim_track_genre"],
                                   star["dim_genres"], star["dim_date"])
 
 
@@ -255,17 +282,17 @@ def genre_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customers_without_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.customers_without_purchases(star.fact_rows, star.src["store_customer"])
+    return A.customers_without_purchases(star.fact(), star.src["store_customer"])
 
 
 def tracks_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.tracks_never_sold(star.fact_rows, star.src["track"])
+    return A.tracks_never_sold(star.fact(), star.src["track"])
 
 
 def customer_rep_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.customer_rep_workload(star.fact_rows, star.src["store_customer"],
+    return A.customer_rep_workload(star.fact(), star.src["store_customer"],
                                    star.src["employee"])
 
 
@@ -278,7 +305,8 @@ def track_catalog_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_dimensions(spark: SparkSession, source_dir: str,
                         by=("customer_nationality", "year", "quarter")) -> DataFrame:
     star = Star(spark, source_dir)
-    return A.sales_by_dimensions(star.fact_rows, star.dims, list(by))
+    need = {A.DIMENSION_ATTRIBUTES[a][1] for a in by} & set(FX.LOOKUP_KEYS)
+    return A.sales_by_dimensions(star.fact(*sorted(need)), star.dims, list(by))
 
 
 # ------------------------------------------------------------ hierarchy
@@ -290,7 +318,7 @@ def employee_reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
 def manager_team_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
     employee = star.src["employee"]
-    return H.team_revenue(employee, H.reporting_chain(employee), star.fact_rows)
+    return H.team_revenue(employee, H.reporting_chain(employee), star.fact())
 
 
 # ------------------------------------------------------------ data quality
@@ -301,7 +329,7 @@ def dropped_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return QL.fact_source_reconciliation(star.src["invoice_line"], star.fact_rows,
+    return QL.fact_source_reconciliation(star.src["invoice_line"], star.fact(),
                                          QL.dropped_sales_lines(star.src))
 
 
@@ -326,19 +354,19 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_customers_per_genre(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return AP.approx_customers_per_genre(star.fact_rows, star["dim_track_genre"],
+    return AP.approx_customers_per_genre(star.fact(), star["dim_track_genre"],
                                          star["dim_genres"])
 
 
 def approx_line_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return AP.approx_line_total_quantiles(star.fact_rows, star["dim_track_genre"],
+    return AP.approx_line_total_quantiles(star.fact(), star["dim_track_genre"],
                                           star["dim_genres"])
 
 
 def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(spark, source_dir)
-    return AP.approx_daily_distinct_customers(star.fact_rows, star["dim_date"])
+    return AP.approx_daily_distinct_customers(star.fact("dateId"), star["dim_date"])
 
 
 # ------------------------------------------------------------ pipeline jobs
@@ -472,7 +500,7 @@ def star_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 def employee_nationality_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units, revenue and sale rows per support-employee nationality and year."""
     star = Star(spark, source_dir)
-    return A.sales_by_dimensions(star.fact_rows, star.dims, ["employee_nationality", "year"])
+    return A.sales_by_dimensions(star.fact("dateId"), star.dims, ["employee_nationality", "year"])
 
 
 def literal_line_weights(spark: SparkSession, source_dir: str) -> DataFrame:
