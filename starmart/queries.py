@@ -101,11 +101,18 @@ def staging_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ dimensions
 
+def written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write a job's table to a new folder below the shared work folder and read it back."""
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _dim(name: str):
     def job(spark: SparkSession, source_dir: str, as_of=RUN_DATE) -> DataFrame:
-        return Star(spark, source_dir, as_of)[name]
+        return written(spark, Star(spark, source_dir, as_of)[name], name)
     job.__name__ = name
-    job.__doc__ = f"The {name} table of the conformed star."
+    job.__doc__ = f"Build and write the {name} table of the conformed star."
     return job
 
 
@@ -122,15 +129,20 @@ dim_date = _dim("dim_date")
 
 
 def dim_date_literal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.dim_date_literal(S.SourceSet(spark, raw_dir=source_dir)["invoice"])
+    """Build and write the one-row-per-invoice date dimension."""
+    dim = D.dim_date_literal(S.SourceSet(spark, raw_dir=source_dir)["invoice"])
+    return written(spark, dim, "dim_date_literal")
 
 
 def dim_time_literal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.dim_time_literal(S.SourceSet(spark, raw_dir=source_dir)["invoice"])
+    """Build and write the one-row-per-invoice time dimension."""
+    dim = D.dim_time_literal(S.SourceSet(spark, raw_dir=source_dir)["invoice"])
+    return written(spark, dim, "dim_time_literal")
 
 
 def fact_sales(spark: SparkSession, source_dir: str, as_of=RUN_DATE) -> DataFrame:
-    return FX.number_fact(Star(spark, source_dir, as_of).fact_rows)
+    """Build and write the conformed sales fact."""
+    return written(spark, FX.number_fact(Star(spark, source_dir, as_of).fact_rows), "fact_sales")
 
 
 def fact_sales_literal(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -324,7 +336,9 @@ def manager_team_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ data quality
 
 def dropped_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return QL.dropped_sales_lines(S.SourceSet(spark, raw_dir=source_dir))
+    """Write the quarantine of lines the fact leaves out, with their reasons."""
+    return written(spark, QL.dropped_sales_lines(S.SourceSet(spark, raw_dir=source_dir)),
+                   "dropped_sales_lines")
 
 
 def fact_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
