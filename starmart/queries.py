@@ -86,10 +86,12 @@ class Star:
 # ------------------------------------------------------------ staging
 
 def stage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read, staged and rejected per source, computed in one scan each without writing."""
     return S.staging_summary(spark, source_dir)
 
 
 def staging_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every over-long text value of the raw sources: table, row id, column, limit, length."""
     checked = ("employee", "store_customer", "invoice", "track", "media_type", "genre",
                "playlist", "album", "artist", "album_revision")
     out = None
@@ -146,6 +148,7 @@ def fact_sales(spark: SparkSession, source_dir: str, as_of=RUN_DATE) -> DataFram
 
 
 def fact_sales_literal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The literal fact expanded to one row per matching date, time and address row (very large)."""
     star = Star(spark, source_dir)
     inv = star.src["invoice"]
     return FX.expand_literal_fact(star.src, D.dim_date_literal(inv), D.dim_time_literal(inv),
@@ -194,87 +197,103 @@ genre_yearly_revenue_stats_literal = _report("genre_yearly_revenue_stats", True)
 
 
 def genre_sales_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chart data: units per genre, most first, from the genre-and-track report."""
     return R.genre_sales_ranking(genre_track_sales_stats(spark, source_dir))
 
 
 def top_composers(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Chart data: the k composer rows with the highest revenue, ranked."""
     return R.top_composers(composer_performance_stats(spark, source_dir), k)
 
 
 def genre_year_matrix(spark: SparkSession, source_dir: str,
                       years=(2021, 2022, 2023, 2024, 2025)) -> DataFrame:
+    """Chart data: revenue per genre with one column per listed year."""
     star = Star(spark, source_dir)
-    by_year = R.genre_yearly_revenue(star.fact("dateId"), star["dim_tracks"], star["dim_track_genre"],
-                                     star["dim_genres"], star["dim_date"])
+    by_year = R.genre_yearly_revenue(star.fact("dateId"), star["dim_tracks"],
+                                     star["dim_track_genre"], star["dim_genres"], star["dim_date"])
     return R.genre_year_matrix(by_year, years)
 
 
 # ------------------------------------------------------------ analytics
 
 def revenue_by_media_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, revenue and sale rows per media type of the sold tracks."""
     star = Star(spark, source_dir)
     return A.revenue_by_media_type(star.fact(), star.src["track"], star.src["media_type"])
 
 
 def revenue_by_artist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per artist of each sold track's album."""
     star = Star(spark, source_dir)
     return A.revenue_by_artist(star.fact(), star.src["track"], star.src["album"],
                                star.src["artist"])
 
 
 def revenue_by_album(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, revenue and sale rows per album of the sold tracks."""
     star = Star(spark, source_dir)
     return A.revenue_by_album(star.fact(), star.src["track"], star.src["album"])
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale rows, units, revenue and distinct buyers per calendar month."""
     star = Star(spark, source_dir)
     return A.monthly_revenue(star.fact("dateId"), star["dim_date"])
 
 
 def daily_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale rows, units, revenue and distinct buyers per calendar date."""
     star = Star(spark, source_dir)
     return A.daily_sales_summary(star.fact("dateId"), star["dim_date"])
 
 
 def hourly_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale rows, units and revenue per hour of the day."""
     star = Star(spark, source_dir)
     return A.hourly_sales_profile(star.fact("timeId"), star["dim_time"])
 
 
 def employee_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and sale rows per support employee and calendar month."""
     star = Star(spark, source_dir)
     return A.employee_monthly_revenue(star.fact("dateId"), star["dim_date"])
 
 
 def billing_country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and sale rows per billing country and year of sale."""
     star = Star(spark, source_dir)
     return A.billing_country_revenue(star.fact(), star.src["invoice"])
 
 
 def invoice_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per invoice with kept lines: customer, date, lines, units, revenue."""
     star = Star(spark, source_dir)
     return A.invoice_summary(star.fact(), star.src["invoice"])
 
 
 def playlist_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct known tracks and the revenue of their sales, per playlist."""
     star = Star(spark, source_dir)
     return A.playlist_revenue(star.fact(), star.src["playlist"], star.src["playlist_track"],
                               star.src["track"])
 
 
 def playlist_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listed rows, distinct and unknown tracks and playing time, per playlist."""
     src = S.SourceSet(spark, raw_dir=source_dir)
     return A.playlist_sizes(src["playlist"], src["playlist_track"], src["track"])
 
 
 def top_tracks_per_genre(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The n best-selling tracks by revenue within each genre."""
     star = Star(spark, source_dir)
     return A.top_tracks_per_genre(star.fact(), star["dim_track_genre"], star["dim_genres"],
                                   star.src["track"], n)
 
 
 def customer_cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers and revenue per first-purchase year and calendar year."""
     star = Star(spark, source_dir)
     return A.customer_cohort_revenue(star.fact("dateId"), star["dim_date"])
 
@@ -285,30 +304,36 @@ def _genre_year(star: Star) -> DataFrame:
 
 
 def genre_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each genre's share of its year's revenue."""
     return A.genre_share_by_year(_genre_year(Star(spark, source_dir)))
 
 
 def genre_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue growth of each genre over the calendar year before."""
     return A.genre_yoy_growth(_genre_year(Star(spark, source_dir)))
 
 
 def customers_without_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged customers who have no sale in the fact."""
     star = Star(spark, source_dir)
     return A.customers_without_purchases(star.fact(), star.src["store_customer"])
 
 
 def tracks_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged tracks that appear in no sale of the fact."""
     star = Star(spark, source_dir)
     return A.tracks_never_sold(star.fact(), star.src["track"])
 
 
 def customer_rep_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, buying customers and revenue per support rep recorded on customers."""
     star = Star(spark, source_dir)
     return A.customer_rep_workload(star.fact(), star.src["store_customer"],
                                    star.src["employee"])
 
 
 def track_catalog_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One catalog row per track with album, artist, genre and media type names."""
     src = S.SourceSet(spark, raw_dir=source_dir)
     return A.track_catalog_enriched(src["track"], src["album"], src["artist"], src["genre"],
                                     src["media_type"])
@@ -316,6 +341,7 @@ def track_catalog_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_dimensions(spark: SparkSession, source_dir: str,
                         by=("customer_nationality", "year", "quarter")) -> DataFrame:
+    """Units, revenue and sale rows over chosen dimension attributes."""
     star = Star(spark, source_dir)
     need = {A.DIMENSION_ATTRIBUTES[a][1] for a in by} & set(FX.LOOKUP_KEYS)
     return A.sales_by_dimensions(star.fact(*sorted(need)), star.dims, list(by))
@@ -324,10 +350,12 @@ def sales_by_dimensions(spark: SparkSession, source_dir: str,
 # ------------------------------------------------------------ hierarchy
 
 def employee_reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every manager above each employee, with the number of steps up."""
     return H.reporting_chain(S.SourceSet(spark, raw_dir=source_dir)["employee"])
 
 
 def manager_team_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each employee's own customers and of the whole team below them."""
     star = Star(spark, source_dir)
     employee = star.src["employee"]
     return H.team_revenue(employee, H.reporting_chain(employee), star.fact())
@@ -342,43 +370,51 @@ def dropped_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and revenue of source lines, fact and quarantine; fails when they do not add up."""
     star = Star(spark, source_dir)
     return QL.fact_source_reconciliation(star.src["invoice_line"], star.fact(),
                                          QL.dropped_sales_lines(star.src))
 
 
 def invoice_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices whose stated total differs from the sum of their lines."""
     src = S.SourceSet(spark, raw_dir=source_dir)
     return QL.invoice_total_check(src["invoice"], src["invoice_line"])
 
 
 def duplicate_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line ids delivered more than once, with copies and distinct versions."""
     return QL.duplicate_line_report(S.SourceSet(spark, raw_dir=source_dir)["invoice_line"])
 
 
 def conflicting_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source keys carrying more than one distinct row."""
     return QL.conflicting_dimension_keys(S.SourceSet(spark, raw_dir=source_dir))
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References from one source to another that point at no row."""
     return QL.orphan_references(S.SourceSet(spark, raw_dir=source_dir))
 
 
 # ------------------------------------------------------------ approximate tiles
 
 def approx_customers_per_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per genre (sketch, within a few percent)."""
     star = Star(spark, source_dir)
     return AP.approx_customers_per_genre(star.fact(), star["dim_track_genre"],
                                          star["dim_genres"])
 
 
 def approx_line_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line revenue per genre."""
     star = Star(spark, source_dir)
     return AP.approx_line_total_quantiles(star.fact(), star["dim_track_genre"],
                                           star["dim_genres"])
 
 
 def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per calendar date (sketch)."""
     star = Star(spark, source_dir)
     return AP.approx_daily_distinct_customers(star.fact("dateId"), star["dim_date"])
 
@@ -464,11 +500,13 @@ def dim_tracks_after_album_refresh(spark: SparkSession, source_dir: str) -> Data
 # ------------------------------------------------------------ CSV round trips
 
 def csv_roundtrip_invoice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export staged invoices as CSV and load them back under the declared schema."""
     staged = S.SourceSet(spark, raw_dir=source_dir)["invoice"]
     return CSV.roundtrip(spark, staged, "invoice", fresh_dir(spark, "csv-invoice"))
 
 
 def csv_roundtrip_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export staged customers as CSV and load them back under the declared schema."""
     staged = S.SourceSet(spark, raw_dir=source_dir)["store_customer"]
     return CSV.roundtrip(spark, staged, "store_customer", fresh_dir(spark, "csv-customer"))
 
