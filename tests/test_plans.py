@@ -25,6 +25,11 @@ def test_scans_are_pruned(spark, sf001):
            "BillingAddress:string,BillingCity:string" in plan or "Total:decimal" not in plan
 
 
-def test_fact_numbering_is_range_partitioned(spark, sf001):
-    plan = _plan(Q.fact_sales(spark, sf001))
-    assert "rangepartitioning" in plan.lower() or "Scan ExistingRDD" in plan
+def test_fact_numbering_reads_the_stored_range_partitions(spark, sf001):
+    from starmart.plans import facts as FX
+
+    plan = _plan(FX.number_fact(Q.Star(spark, sf001).fact_rows))
+    # the numbering reads the checkpointed, range-partitioned copy and adds the
+    # broadcast per-partition offsets; no window runs over the fact itself
+    assert "Scan ExistingRDD" in plan
+    assert "BroadcastHashJoin" in plan
