@@ -2,12 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm.common import table
+from starmart.llm.decontamination import find_items
+from starmart.llm.line_dedup import remove_repeated_chunks
+from starmart.llm.phrase_dedup import remove_repeated_passages
 from starmart.llm.simhash import simhash_groups
+from starmart.llm.toxicity import ToxicityModel
+
+# One document in so many is held out of training, chosen by a checksum of its id.
+FOLDS = 5
 
 
 def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by SimHash fingerprints at most two bits apart."""
     return simhash_groups(table(spark, sf_dir, "documents"))
+
+
+def _held_out() -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(FOLDS)) == 0
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The toxicity model fitted on the labelled documents that are not held out."""
+    labels = table(spark, sf_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
+    texts = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return ToxicityModel.fit(texts.join(labels, "doc_id").select("text", "toxic"))
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity score: doc_id, held_out, score (0 to 1), predicted (1 from a score of 0.5)."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return toxicity_model(spark, sf_dir).score(docs).select(
+        "row.doc_id", "score").select(
+        "doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def line_chunk_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents (doc_id, text) without the multi-line chunks that an earlier place in the corpus holds."""
+    return remove_repeated_chunks(table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, one row per pair: doc_id, item_id, containment."""
+    return find_items(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's words after removing 50-word passages that a document with a smaller doc_id holds."""
+    return remove_repeated_passages(table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", "kept_sha256")
