@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from starmart.llm.common import table
 from starmart.llm.decontamination import find_items
+from starmart.llm.embedding_dedup import similarity_groups
+from starmart.llm.html_extraction import extract_main_text
 from starmart.llm.line_dedup import remove_repeated_chunks
+from starmart.llm.packing import pack_documents
 from starmart.llm.phrase_dedup import remove_repeated_passages
+from starmart.llm.secret_scan import FORMS, find_secrets, listed
+from starmart.llm.sharding import kd_shards
 from starmart.llm.simhash import simhash_groups
 from starmart.llm.toxicity import ToxicityModel
 
@@ -55,3 +60,36 @@ def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's words after removing 50-word passages that a document with a smaller doc_id holds."""
     return remove_repeated_passages(table(spark, sf_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings by cosine: vec_id, n_links, component_id, kept."""
+    return similarity_groups(table(spark, sf_dir, "embeddings"))
+
+
+def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents dealt into 16 shards of nearly equal bytes, each row with its slot."""
+    return kd_shards(table(spark, sf_dir, "documents"))
+
+
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms, a digest of their places, and all places as text."""
+    found = find_secrets(table(spark, sf_dir, "documents"))
+    known = F.filter("secrets", lambda s: s["kind"] != "entropy")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, FORMS), F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into token sequences, one row per piece with a checksum of its ids."""
+    return pack_documents(table(spark, sf_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page: page_id, url, text, n_chars."""
+    return extract_main_text(table(spark, sf_dir, "pages"))
