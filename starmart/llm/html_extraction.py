@@ -180,7 +180,7 @@ def induce(pages: list[Page]) -> set[int]:
 
 
 def main_text(page: Page, constant: set[int]) -> str:
-    """The varying text of a page's article: blocks in page order, joined by line feeds."""
+    """The text of a page's article, or else all varying text: blocks in page order, joined by line feeds."""
     inside, todo = set(), [(page.root, False)]
     while todo:
         node, held = todo.pop()
@@ -190,7 +190,7 @@ def main_text(page: Page, constant: set[int]) -> str:
         todo += [(c, held) for c in node.children]
     blocks: dict[int, list[str]] = {}
     for block, node, text in page.pieces:
-        if not node.apart and id(node.slot) not in constant and (not inside or id(node) in inside):
+        if not node.apart and (id(node) in inside if inside else id(node.slot) not in constant):
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
@@ -212,8 +212,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     in which equal neighbours share a slot. Slots whose text never changes are
     template; varying slots are content, unless their element, class, id or role
     says that they are a menu, header, footer, sidebar, notice, advert, form or
-    reader comments. Where a page has an ``article`` or ``main`` element, only its
-    content counts. Character references are decoded, white space inside a block
+    reader comments. Where a page marks its content as ``article`` or ``main``, that
+    is taken instead of the varying slots, with what all pages repeat in it. Character references are decoded, white space inside a block
     becomes one space, and blocks are joined by line feeds.
 
     Null or empty pages and pages without text give an empty text. Hosts with few

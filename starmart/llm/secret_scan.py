@@ -22,10 +22,11 @@ CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 # Character classes a candidate is told apart by, and the entropy in bits per character that a window of it must reach.
 # A window of 20 characters has 4.32 bits at most; random digits reach about 2.9, random base-64 characters about 4.1.
 CLASSES = [("^[0-9]+$", 4.4), ("^[0-9A-Fa-f]+$", 3.2), ("^[0-9a-z]+$|^[0-9A-Z]+$", 3.7), ("", 3.8)]
-# Strings that look random and are not secret: words without digits, paths and addresses, runs of the
-# alphabet, placeholders, and the checksums that package files list.
-ALLOWED = [r"^[^0-9]*$", r"^[/_=-]*([A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}[/_=-]*$",
-           "(?i)abcdefgh|01234567|12345678", "(?i)example|sample|dummy|placeholder|xxxx", "^sha(256|384|512)-"]
+# Strings that look random and are not secret: words without digits, runs of the alphabet, placeholders,
+# the checksums that package files list, and paths whose parts are words or numbers.
+ALLOWED = ["^[^0-9]*$", "(?i)abcdefgh|01234567|12345678", "(?i)example|sample|dummy|placeholder|xxxx",
+           "^sha(256|384|512)-"]
+PATH_PART = "^[A-Za-z]*[0-9]{0,4}$|^[0-9]{1,8}$"
 
 
 def _matches(text: Column, pattern: str, value: int = 0) -> Column:
@@ -87,7 +88,7 @@ def _random_looking(text: Column) -> Column:
     needed = F.lit(CLASSES[-1][1])
     for pattern, bits in reversed(CLASSES[:-1]):
         needed = F.when(text.rlike(pattern), F.lit(bits)).otherwise(needed)
-    allowed = F.lit(False)
+    allowed = F.forall(F.split(text, "[/_=-]+"), lambda part: part.rlike(PATH_PART))
     for pattern in ALLOWED:
         allowed = allowed | text.rlike(pattern)
     return ~allowed & (top_entropy(text) >= needed)
