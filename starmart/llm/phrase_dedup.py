@@ -16,7 +16,7 @@ from starmart.llm.common import raw_texts, stored
 
 WINDOW_WORDS = 50
 # Words of the short phrases that stand for a passage while recurring passages are searched.
-PHRASE_WORDS = 8
+PHRASE_WORDS = 20
 
 # Odd, so that it has an inverse modulo 2^64 and prefix sums give every phrase's polynomial hash.
 _BASE = 0x9E3779B97F4A7C15
@@ -181,8 +181,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, phrase
     originals = named.join(copies, ["doc_id", "text_key"], "left_anti")
     spots = originals.select("doc_id", "text_key", F.explode(F.arrays_zip("places", "phrases")).alias("p")).select(
         "doc_id", "text_key", F.col("p.places").alias("place"), F.col("p.phrases").alias("phrase"))
-    recurring = (spots.groupBy("phrase").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                 .where("first < last").select("phrase"))
+    # stored, so that the join below can split a phrase that very many documents share
+    recurring = stored(spots.groupBy("phrase").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                       .where("first < last").select("phrase"), "recurring-phrases")
     marks = (spots.join(recurring, "phrase").groupBy("doc_id", "text_key")
              .agg(F.collect_set("place").alias("places")))
 
