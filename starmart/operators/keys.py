@@ -1,22 +1,17 @@
 """Gap-free surrogate keys 1..N in a global order, without a one-partition window.
 
 ``ROW_NUMBER() OVER (ORDER BY ...)`` with no ``PARTITION BY`` moves every row
-into a single task. The scalable form used here:
-
-1. range-partition the rows on the ordering into ``n`` partitions
-   (``repartitionByRange``; a user-fixed partition count, so adaptive execution
-   never coalesces or splits them), sort within each partition and record each
-   row's partition and position inside it;
-2. store that result with a reliable ``checkpoint()`` in the shared checkpoint
-   folder. Range bounds come from a sample, so re-running step 1 could move
-   rows between partitions; the stored copy fixes them once, also when an
-   executor is lost later;
-3. count rows per partition (``n`` rows), turn the counts into start offsets
-   with a running sum, broadcast those ``n`` offsets and add them to each
-   row's position.
-
-Each partition is sorted by one task, so the work spreads over ``n`` tasks;
-only the ``n``-row offset table is global.
+into a single task. Here the key space is cut into ranges instead:
+
+1. a bounded sample of the ordering's columns gives the range bounds, which
+   become constants of the plan, so a row's range depends on the row alone;
+2. rows are counted per range and the counts summed into start offsets;
+3. each range numbers its own rows, and its offset is added.
+
+Tables of every size take this path. Nothing but the sample and one count per
+range is global, no copy of the rows is stored, and a lost task is simply
+run again. Rows that share their leading columns are told apart by the
+following ones, so a heavy leading key is spread over several ranges.
 """
 
 from __future__ import annotations
@@ -26,74 +21,72 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID = "__key_pid"
-_POS = "__key_pos"
-_OFF = "__key_off"
+# Sampled rows per range; the fullest range then holds little more than its share.
+SAMPLE_PER_RANGE = 50
+
+_RANGE, _OFFSET = "__key_range", "__key_offset"
+
+
+def default_ranges(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
 
-# Partition-local position inside monotonically_increasing_id: the low 33 bits.
-_LOW_BITS = (1 << 33) - 1
+def _position(columns: Sequence[Column]) -> Column:
+    """Columns as one value that compares ascending with nulls last."""
+    return F.struct(*(x for c in columns for x in (c.isNull(), c)))
 
 
-def default_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def range_bounds(df: DataFrame, order: Sequence[str], ranges: int) -> list[Column]:
+    """Up to ``ranges - 1`` positions that cut the rows of ``df`` into even ranges."""
+    if ranges == 1:
+        return []
+    keys = df.select(*order)
+    # the smallest hashes are a sample of fixed size that a rerun repeats
+    sample = keys.orderBy(F.xxhash64(*order)).limit(SAMPLE_PER_RANGE * ranges)
+    rows = sample.orderBy(*(F.asc_nulls_last(c) for c in order)).collect()
+    picked = dict.fromkeys(rows[len(rows) * i // ranges] for i in range(1, ranges)) if rows else {}
+    types = [keys.schema[c].dataType for c in order]
+    return [_position([F.lit(v).cast(t) for v, t in zip(row, types)]) for row in picked]
 
 
-def with_row_key(
-    df: DataFrame,
-    key: str,
-    order: Sequence[Column],
-    num_partitions: int | None = None,
-    start: int | Column = 1,
-    small_limit: int | None = None,
-) -> DataFrame:
-    """Add column ``key`` numbering the rows ``start, start+1, ...`` in ``order``.
+def _range_of(position: Column, bounds: list[Column], first: int = 0) -> Column:
+    """The number of bounds at or below a position, found by halving."""
+    if not bounds:
+        return F.lit(first)
+    half = len(bounds) // 2
+    return F.when(position < bounds[half], _range_of(position, bounds[:half], first)).otherwise(
+        _range_of(position, bounds[half + 1:], first + half + 1))
 
-    ``order`` is a list of sort expressions (``F.asc_nulls_last(c)`` etc.).
-    Rows tied on the whole ordering get distinct, arbitrary keys among the
-    tied range. ``start`` may be a literal or a one-value scalar column such as
-    the stored maximum plus one.
 
-    With ``small_limit``, the rows are counted first; up to that many rows are
-    numbered by one plain window (one task, no stored copy), more take the
-    partitioned path. Meant for tables that are usually small but not bounded.
+def with_row_key(df: DataFrame, key: str, order: Sequence[str], start: int | Column = 1,
+                 ranges: int | None = None, same_rows: DataFrame | None = None) -> DataFrame:
+    """Add column ``key`` numbering the rows ``start, start+1, ...`` by ``order``.
+
+    ``order`` names columns, compared ascending with nulls last. Rows tied on all
+    of them get distinct, arbitrary keys of the tied span. ``same_rows`` may give
+    the same ordering columns by a cheaper plan (without lookups that add columns
+    only); it is then sampled and counted in place of ``df``.
     """
-    from starmart.session import shared_dir
-
-    if small_limit is not None and df.count() <= small_limit:
-        return with_small_row_key(df, key, order, start)
-
-    shared_dir(df.sparkSession)  # the checkpoint needs the shared folder
-    n = num_partitions or default_partitions(df)
-    stable = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
-        .checkpoint(eager=True)
-    )
-    counts = stable.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
-    # n rows only: a single-partition running sum is fine here.
-    offsets = counts.select(
-        _PID,
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias(_OFF),
-    )
-    start_col = start if isinstance(start, Column) else F.lit(start)
+    counted = (df if same_rows is None else same_rows).select(*order)
+    bounds = range_bounds(counted, order, ranges or default_ranges(df))
+    place = _range_of(_position([F.col(c) for c in order]), bounds).alias(_RANGE)
+    counts = counted.select(place).groupBy(_RANGE).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_RANGE, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias(_OFFSET))
+    within = Window.partitionBy(_RANGE).orderBy(*(F.asc_nulls_last(c) for c in order))
+    start = start if isinstance(start, Column) else F.lit(start)
     return (
-        stable.join(F.broadcast(offsets), _PID, "inner")
-        .withColumn(key, (start_col + F.col(_OFF) + F.col(_POS)).cast("bigint"))
-        .drop(_PID, _POS, _OFF)
+        df.select("*", place).withColumn(key, F.row_number().over(within))
+        .join(F.broadcast(offsets), _RANGE)  # one row per range
+        .withColumn(key, (start + F.col(_OFFSET) + F.col(key) - 1).cast("bigint"))
+        .drop(_RANGE, _OFFSET)
     )
 
 
-def with_small_row_key(df: DataFrame, key: str, order: Sequence[Column],
+def with_small_row_key(df: DataFrame, key: str, order: Sequence[str],
                        start: int | Column = 1) -> DataFrame:
     """Row key for a table whose size is bounded by its domain (calendar days,
     seconds of a day): a plain global window is cheaper than two passes."""
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return df.withColumn(
-        key, (F.row_number().over(Window.orderBy(*order)) - 1 + start_col).cast("bigint")
-    )
+    by = Window.orderBy(*(F.asc_nulls_last(c) for c in order))
+    return df.withColumn(key, (F.row_number().over(by) - 1 + start_col).cast("bigint"))

@@ -89,7 +89,6 @@ def append_numbered(current: DataFrame, incoming: DataFrame, key_col: str,
     """
     fresh = first_per_key(anti_join(incoming, current, natural_key), natural_key, order)
     start = current.agg(F.max(key_col)).first()[0] or 0  # one scalar
-    sort = [F.asc_nulls_last(c) for c in order]
-    numbered = (with_small_row_key(fresh, key_col, sort, start=start + 1) if bounded
-                else with_row_key(fresh, key_col, sort, start=start + 1))
+    number = with_small_row_key if bounded else with_row_key
+    numbered = number(fresh, key_col, order, start=start + 1)
     return current.unionByName(numbered.select(*current.columns))

@@ -109,18 +109,9 @@ def address_rows(employee: DataFrame) -> DataFrame:
     )
 
 
-def address_order():
-    return (F.asc_nulls_last("Address"), F.asc_nulls_last("EmployeeId"))
-
-
-# Up to this many rows a table is numbered in one task (see with_row_key).
-SMALL_TABLE_ROWS = 2_000_000
-
-
 def dim_addresses(employee: DataFrame) -> DataFrame:
     """One row per employee with an address, numbered by address then employee id."""
-    return with_row_key(address_rows(employee), "adressId", address_order(),
-                        small_limit=SMALL_TABLE_ROWS).select(
+    return with_row_key(address_rows(employee), "adressId", ("Address", "EmployeeId")).select(
         "adressId", "street", "postal_code", "city", "state"
     )
 
@@ -131,13 +122,9 @@ def invoice_times(invoice: DataFrame) -> DataFrame:
     return invoice.where(ts.isNotNull()).select(*time_parts(ts)).distinct()
 
 
-def time_order():
-    return (F.asc("hour"), F.asc("minute"), F.asc("second"))
-
-
 def dim_time(invoice: DataFrame) -> DataFrame:
     """Conformed time of day: at most 86,400 rows, so a plain window numbers them."""
-    return with_small_row_key(invoice_times(invoice), "timeId", time_order()).select(
+    return with_small_row_key(invoice_times(invoice), "timeId", ("hour", "minute", "second")).select(
         "timeId", "hour", "minute", "second"
     )
 
@@ -155,13 +142,13 @@ def with_date_parts(dates: DataFrame) -> DataFrame:
 
 def dim_date(invoice: DataFrame) -> DataFrame:
     """Conformed calendar: one row per invoice date (a few thousand at most)."""
-    return with_date_parts(with_small_row_key(invoice_dates(invoice), "dateId", (F.asc("date"),)))
+    return with_date_parts(with_small_row_key(invoice_dates(invoice), "dateId", ("date",)))
 
 
 def dim_date_literal(invoice: DataFrame) -> DataFrame:
     """One row per invoice, numbered by invoice date, nulls last, then invoice id."""
     rows = invoice.select("InvoiceId", F.col("InvoiceDate").cast("date").alias("date"))
-    keyed = with_row_key(rows, "dateId", (F.asc_nulls_last("date"), F.asc_nulls_last("InvoiceId")))
+    keyed = with_row_key(rows, "dateId", ("date", "InvoiceId"))
     return with_date_parts(keyed)
 
 
@@ -170,7 +157,7 @@ def dim_time_literal(invoice: DataFrame) -> DataFrame:
     ts = F.col("InvoiceDate")
     keyed = with_row_key(
         invoice.select("InvoiceId", "InvoiceDate"), "timeId",
-        (F.asc_nulls_last("InvoiceDate"), F.asc_nulls_last("InvoiceId")),
+        ("InvoiceDate", "InvoiceId"),
     )
     return keyed.select(
         "timeId",

@@ -25,6 +25,8 @@ materialises the row-per-combination table when it is really wanted.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +43,6 @@ FACT_ORDER = ("InvoiceId", "InvoiceLineId", "dim_tracks_trackId", "Quantity", "U
 LITERAL_ORDER = FACT_ORDER + ("dateId", "timeId", "adressId")
 
 
-def ascending_nulls_last(cols):
-    return [F.asc_nulls_last(c) for c in cols]
-
 WEIGHT_TYPE = "decimal(38,0)"
 
 
@@ -67,29 +66,29 @@ def customer_reps(src: SourceSet) -> DataFrame:
 LOOKUP_KEYS = ("adressId", "dateId", "timeId")
 
 
-def invoice_keys(src: SourceSet, dim_date: DataFrame | None, dim_time: DataFrame | None,
-                 dim_addresses: DataFrame | None, need=LOOKUP_KEYS) -> DataFrame:
+def invoice_keys(src: SourceSet, dims: Mapping[str, DataFrame], need=LOOKUP_KEYS) -> DataFrame:
     """One row per staged invoice of a staged customer, with its fact keys.
 
     Columns: InvoiceId, InvoiceDate, customerId, employeeId, and those of
     adressId, dateId and timeId named in ``need``. A report that reads none
-    of the date, time or address keys skips those lookups entirely (Catalyst
-    cannot drop an unused outer join on its own unless it can prove the
-    looked-up key unique).
+    of the date, time or address keys neither builds those dimensions nor
+    joins them. Dates and times of day are few whatever the number of
+    invoices, so these two are broadcast and the invoices stay where they are.
     """
     inv = src["invoice"].select("InvoiceId", "CustomerId", "InvoiceDate", "BillingAddress")
     ts = F.col("InvoiceDate")
     keys = inv.join(customer_reps(src), "CustomerId", "inner").withColumnRenamed(
         "CustomerId", "customerId")
     if "adressId" in need:
-        keys = keys.join(first_address_per_street(dim_addresses),
+        keys = keys.join(first_address_per_street(dims["dim_addresses"]),
                          F.col("BillingAddress") == F.col("street"), "left")
     if "dateId" in need:
-        keys = keys.join(dim_date.select("dateId", F.col("date").alias("__date")),
+        dates = dims["dim_date"].select("dateId", F.col("date").alias("__date"))
+        keys = keys.join(F.broadcast(dates),
                          ts.cast("date") == F.col("__date"), "left")
     if "timeId" in need:
         keys = keys.select("*", *time_parts(ts)).join(
-            dim_time.select("timeId", "hour", "minute", "second"),
+            F.broadcast(dims["dim_time"].select("timeId", "hour", "minute", "second")),
             ["hour", "minute", "second"], "left")
     return keys.select("InvoiceId", "InvoiceDate", "customerId", "employeeId",
                        *[k for k in LOOKUP_KEYS if k in need])
@@ -107,8 +106,9 @@ def kept_lines(src: SourceSet) -> DataFrame:
     )
 
 
-def fact_rows(src: SourceSet, dims: dict[str, DataFrame],
-              invoice_weights: DataFrame | None = None, need=LOOKUP_KEYS) -> DataFrame:
+def fact_rows(src: SourceSet, dims: Mapping[str, DataFrame],
+              invoice_weights: DataFrame | None = None, need=LOOKUP_KEYS,
+              check_tracks: bool = True) -> DataFrame:
     """Surviving invoice lines with their keys, without ``salesId``.
 
     Also carries InvoiceId and InvoiceLineId, the leading ``salesId`` order.
@@ -116,19 +116,20 @@ def fact_rows(src: SourceSet, dims: dict[str, DataFrame],
     names the lookup keys (adressId, dateId, timeId) to resolve; the others
     are left out. With ``invoice_weights`` (InvoiceId, w) each row also
     carries its weight ``w``, attached at invoice level before the lines are
-    joined.
+    joined. Without ``check_tracks`` lines of unknown tracks are included: a
+    report that sums per track and then joins the tracks drops their few sums
+    there, and the lines need no shuffle by track.
     """
-    keys = invoice_keys(src, dims.get("dim_date"), dims.get("dim_time"),
-                        dims.get("dim_addresses"), need)
+    keys = invoice_keys(src, dims, need)
     extra = []
     if invoice_weights is not None:
         keys = keys.join(invoice_weights, "InvoiceId", "inner")
         extra = ["w"]
+    lines = src["invoice_line"].join(keys.drop("InvoiceDate"), "InvoiceId", "inner")
+    if check_tracks:
+        lines = lines.join(src["track"].select("TrackId"), "TrackId", "left_semi")
     return (
-        src["invoice_line"]
-        .join(keys.drop("InvoiceDate"), "InvoiceId", "inner")
-        .join(src["track"].select("TrackId"), "TrackId", "left_semi")
-        .select(
+        lines.select(
             "InvoiceId", "InvoiceLineId", "Quantity", "UnitPrice",
             line_total(F.col("Quantity"), F.col("UnitPrice")).alias("Total"),
             *[k for k in ("dateId", "timeId") if k in need], "customerId", "employeeId",
@@ -138,13 +139,13 @@ def fact_rows(src: SourceSet, dims: dict[str, DataFrame],
     )
 
 
-def number_fact(rows: DataFrame) -> DataFrame:
-    """Give fact rows gap-free salesIds in the fact's order and keep the fact columns."""
-    return with_row_key(rows, "salesId", ascending_nulls_last(FACT_ORDER)).select(*FACT_COLUMNS)
-
-
-def fact_sales(src: SourceSet, dims: dict[str, DataFrame]) -> DataFrame:
-    return number_fact(fact_rows(src, dims))
+def fact_sales(src: SourceSet, dims: Mapping[str, DataFrame],
+               invoice_weights: DataFrame | None = None) -> DataFrame:
+    """The fact with gap-free salesIds in its order; with ``invoice_weights``, also ``w``."""
+    rows = fact_rows(src, dims, invoice_weights)
+    # the lookups add keys, never rows, so the ranges are counted without them
+    numbered = with_row_key(rows, "salesId", FACT_ORDER, same_rows=fact_rows(src, dims, need=()))
+    return numbered.select(*FACT_COLUMNS, *(["w"] if invoice_weights is not None else []))
 
 
 # ---------------------------------------------------------------- literal grain
@@ -183,15 +184,15 @@ def literal_invoice_weights(src: SourceSet, dim_addresses: DataFrame,
     )
 
 
-def weighted_fact_rows(src: SourceSet, dims: dict[str, DataFrame], need=LOOKUP_KEYS
-                       ) -> DataFrame:
+def weighted_fact_rows(src: SourceSet, dims: Mapping[str, DataFrame], need=LOOKUP_KEYS,
+                       check_tracks: bool = True) -> DataFrame:
     """Conformed fact rows, each with its literal multiplicity ``w``.
 
     ``sum(w * x)`` over these rows equals ``sum(x)`` over the literal fact, and
     ``sum(w)`` its row count, without materialising the repeated rows.
     """
     weights = literal_invoice_weights(src, dims["dim_addresses"])
-    return fact_rows(src, dims, invoice_weights=weights, need=need)
+    return fact_rows(src, dims, weights, need, check_tracks)
 
 
 def expand_literal_fact(src: SourceSet, dim_date_lit: DataFrame, dim_time_lit: DataFrame,
@@ -214,7 +215,7 @@ def expand_literal_fact(src: SourceSet, dim_date_lit: DataFrame, dim_time_lit: D
     )
     conformed = fact_rows_without_lookups(src)
     rows = conformed.join(combos, "InvoiceId", "inner")
-    return with_row_key(rows, "salesId", ascending_nulls_last(LITERAL_ORDER)).select(*FACT_COLUMNS)
+    return with_row_key(rows, "salesId", LITERAL_ORDER).select(*FACT_COLUMNS)
 
 
 def fact_rows_without_lookups(src: SourceSet) -> DataFrame:

@@ -6,10 +6,10 @@ Layout under a root folder on shared storage::
     <root>/runs/<run_id>/progress/<step>/            one JSON row per finished step
     <root>/tables/<table>/<run_id>/                  one complete version per run
 
-Every table version is written to its own new folder, and readers only ever
-see a version once the catalog points at it (``ALTER TABLE ... SET LOCATION``
-after the write has committed), so a reader sees the previous complete
-version or the new complete one, never a half-written table.
+Every table version is written to its own new folder. The catalog points at
+the new versions (``ALTER TABLE ... SET LOCATION``) only after the last table,
+the fact, is written: until then readers see the previous star, also while a
+stopped run waits to be resumed.
 
 Restarts: a step records (step, path, rows) only after its write committed.
 Re-running with the same ``run_id`` skips recorded steps and redoes the rest
@@ -68,10 +68,10 @@ def _staged_schema(source: str) -> T.StructType:
 
 
 def write_staging(spark: SparkSession, source_dir: str, staging_dir: str, source: str,
-                  marker: str = S.NULL_MARKER) -> None:
+                  marker: str = S.NULL_MARKER, read=S.read_raw) -> None:
     """Stage one source in a single scan: accepted and rejected rows go to two
     partitions of one write, rejected rows with the names of their failing columns."""
-    df = S.cleaned(spark, source_dir, source, marker)
+    df = S.null_marker_to_null(read(spark, source_dir, source), source, marker)
     violations = S.violation_list(source)
     failing = F.concat_ws(",", F.transform(violations, lambda v: v["column_name"]))
     (
@@ -121,14 +121,18 @@ def staging_counts(spark: SparkSession, staging_dir: str, sources) -> DataFrame:
 PARALLEL_WRITES = 8
 
 
-def stage_all(spark: SparkSession, source_dir: str, staging_dir: str, sources=None) -> DataFrame:
+def stage_all(spark: SparkSession, source_dir: str, staging_dir: str, sources=None,
+              read=S.read_raw) -> DataFrame:
     """Stage every source and write the quarantine table; returns the staging counts.
 
+    ``read`` loads one raw source: ``staging.read_raw`` for parquet extracts,
+    ``csv_io.read_delivery`` for a delivery of CSV folders.
+
     The sources are independent, so their writes run as concurrent jobs.
     """
     sources = tuple(sources or S.SOURCES)
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
-        list(pool.map(lambda s: write_staging(spark, source_dir, staging_dir, s), sources))
+        list(pool.map(lambda s: write_staging(spark, source_dir, staging_dir, s, read=read), sources))
     staged = StagingSet(spark, staging_dir)
     quarantine = None
     for source in sources:
@@ -151,7 +155,7 @@ class StarBuild:
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str, run_id: str | None = None,
                  as_of=None, literal: bool = False, star_namespace: str = "etl_staging",
-                 reporting_namespace: str = "analysis"):
+                 reporting_namespace: str = "analysis", read=S.read_raw):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root.rstrip("/")
@@ -160,6 +164,7 @@ class StarBuild:
         self.literal = literal
         self.star_ns = star_namespace
         self.report_ns = reporting_namespace
+        self.read = read
         self.run_dir = f"{self.root}/runs/{self.run_id}"
         self.staging_dir = f"{self.run_dir}/staging"
 
@@ -204,15 +209,12 @@ class StarBuild:
         return path, int(rows or 0)
 
     def _write_versions(self, tables: list[str], builders: dict, done: dict) -> None:
-        """Write the unfinished tables concurrently, then point the catalog at
-        each table's finished version (on this thread, in order)."""
+        """Write the unfinished tables concurrently."""
         todo = [t for t in tables if t not in done]
         with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
             results = list(pool.map(lambda t: (t, self._write_new(t, builders[t]())), todo))
         for table, written in results:
             done[table] = written
-        for table in tables:
-            self._point_table(table, done[table][0])
 
     def run(self, stop_after: str | None = None) -> BuildResult:
         spark = self.spark
@@ -223,19 +225,22 @@ class StarBuild:
                 raise StopRequested(step)
 
         if "staging" not in done:
-            stage_all(spark, self.source_dir, self.staging_dir, STAR_SOURCES)
+            stage_all(spark, self.source_dir, self.staging_dir, STAR_SOURCES, self.read)
             self._record("staging", self.staging_dir, 0)
             done["staging"] = (self.staging_dir, 0)
         checkpoint("staging")
         src = StagingSet(spark, self.staging_dir)
 
+        def saved(table: str) -> DataFrame:
+            return spark.read.parquet(done[table][0])
+
         builders = {
             "dim_albums": lambda: D.dim_albums(src["album"]),
             "dim_artist": lambda: D.dim_artist(src["artist"]),
             "dim_customers": lambda: D.dim_customers(src["store_customer"]),
             "dim_employees": lambda: D.dim_employees(src["employee"], self.as_of),
             "dim_track_genre": lambda: D.dim_track_genre(src["track"], src["genre"]),
-            "dim_tracks": lambda: D.dim_tracks(src["track"], self.table("dim_albums")),
+            "dim_tracks": lambda: D.dim_tracks(src["track"], saved("dim_albums")),
             "dim_genres": lambda: D.dim_genres(src["genre"]),
             "dim_addresses": lambda: D.dim_addresses(src["employee"]),
             "dim_time": lambda: (D.dim_time_literal(src["invoice"]) if self.literal
@@ -250,7 +255,9 @@ class StarBuild:
         self._write_versions(["dim_tracks"], builders, done)  # reads the saved dim_albums
         checkpoint("dim_tracks")
 
-        self._write_versions(["fact_sales"], {"fact_sales": lambda: self._fact(src)}, done)
+        self._write_versions(["fact_sales"], {"fact_sales": lambda: self._fact(src, saved)}, done)
+        for table in STAR_TABLES:
+            self._point_table(table, done[table][0])
         checkpoint("fact_sales")
 
         if "drop_staging" not in done:
@@ -260,22 +267,18 @@ class StarBuild:
         counts = {t: done[t][1] for t in STAR_TABLES}
         return BuildResult(self.run_id, self.root, counts)
 
-    def _fact(self, src: S.SourceSet) -> DataFrame:
+    def _fact(self, src: S.SourceSet, saved) -> DataFrame:
+        dims = {n: saved(n) for n in ("dim_date", "dim_time", "dim_addresses")}
         if not self.literal:
-            dims = {n: self.table(n) for n in ("dim_date", "dim_time", "dim_addresses")}
-            return FX.number_fact(FX.fact_rows(src, dims))
+            return FX.fact_sales(src, dims)
         # Literal grain, stored as weighted lines: each surviving line once, with
         # its multiplicity w and keys of the first matching literal date and time
         # rows (all rows it matches share that date and that time of day).
-        first_date = self.table("dim_date").groupBy("date").agg(F.min("dateId").alias("dateId"))
-        first_time = self.table("dim_time").groupBy("hour", "minute", "second").agg(
+        weights = FX.literal_invoice_weights(src, dims["dim_addresses"])
+        dims["dim_date"] = dims["dim_date"].groupBy("date").agg(F.min("dateId").alias("dateId"))
+        dims["dim_time"] = dims["dim_time"].groupBy("hour", "minute", "second").agg(
             F.min("timeId").alias("timeId"))
-        keys = {"dim_date": first_date, "dim_time": first_time,
-                "dim_addresses": self.table("dim_addresses")}
-        weights = FX.literal_invoice_weights(src, self.table("dim_addresses"))
-        rows = FX.fact_rows(src, keys, invoice_weights=weights)
-        return FX.with_row_key(rows, "salesId", FX.ascending_nulls_last(FX.FACT_ORDER)).select(
-            *FX.FACT_COLUMNS, "w")
+        return FX.fact_sales(src, dims, weights)
 
     def publish_views(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.report_ns}")

@@ -80,18 +80,24 @@ def append_fact_batch(spark: SparkSession, fact_path: str, rows: DataFrame, batc
                       ) -> DataFrame:
     """Append one batch of fact rows (``facts.fact_rows`` shape) to a stored fact.
 
-    Each batch lands in its own partition folder ``batch=<id>`` written in
-    overwrite mode, so appending the same batch again replaces it with the
-    same rows: a rerun adds nothing. New salesIds continue after the largest
-    salesId of the other batches, in the fact's order.
+    Each batch lands in its own partition folder ``batch=<id>``. A finished
+    batch is recorded next to the fact, and appending it again, in whatever
+    order, changes nothing. A batch that was cut short is written anew. New
+    salesIds continue after the largest finished one, in the fact's order.
     """
+    record = f"{fact_path.rstrip('/')}-batches"
+    done = ([r.batch for r in spark.read.schema("batch string").json(record).distinct().collect()]
+            if path_exists(spark, record) else [])
+    if batch_id in done:
+        return spark.read.parquet(fact_path)
     start = 1
-    if path_exists(spark, fact_path):
-        others = spark.read.parquet(fact_path).where(F.col("batch") != F.lit(batch_id))
-        start = (others.agg(F.max("salesId")).first()[0] or 0) + 1  # one scalar
-    numbered = FX.with_row_key(rows, "salesId", FX.ascending_nulls_last(FX.FACT_ORDER),
+    if done:
+        finished = spark.read.parquet(fact_path).where(F.col("batch").cast("string").isin(done))
+        start = (finished.agg(F.max("salesId")).first()[0] or 0) + 1  # one scalar
+    numbered = FX.with_row_key(rows, "salesId", FX.FACT_ORDER,
                                start=start).select(*FX.FACT_COLUMNS)
     (numbered.withColumn("batch", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(fact_path))
+    spark.createDataFrame([(batch_id,)], "batch string").write.mode("append").json(record)
     return spark.read.parquet(fact_path)

@@ -43,15 +43,19 @@ JOIN {star}.dim_genres g ON tg.dim_genre_genreId = g.genreId
 GROUP BY g.genre_name, t.track_name
 ORDER BY Total_Revenue DESC NULLS FIRST, Genre, Track
 """,
+    # numbered within ranges of ids, whose sizes are summed, so no task sorts all employees
     "employee_performance_stats": """
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY e.employeeId) AS BIGINT) AS Employee_ID,
-       e.employee_age AS Age, e.employee_nationality AS Nationality,
-       CAST(coalesce(p.n, 0) AS {count_type}) AS Total_Interactions,
-       CAST(p.revenue AS DECIMAL(38,2)) AS Total_Revenue
-FROM {star}.dim_employees e
-LEFT JOIN (SELECT employeeId, {rows} AS n, {revenue} AS revenue
-           FROM {star}.fact_sales WHERE employeeId IS NOT NULL GROUP BY employeeId) p
-  ON e.employeeId = p.employeeId
+WITH staff AS (SELECT *, employeeId DIV 100000 AS span FROM {star}.dim_employees),
+     spans AS (SELECT span, sum(count(1)) OVER (ORDER BY span NULLS LAST) - count(1) AS earlier
+               FROM staff GROUP BY span),
+     sales AS (SELECT employeeId, {rows} AS n, {revenue} AS revenue
+               FROM {star}.fact_sales WHERE employeeId IS NOT NULL GROUP BY employeeId)
+SELECT CAST(spans.earlier + row_number() OVER (PARTITION BY staff.span ORDER BY staff.employeeId)
+            AS BIGINT) AS Employee_ID,
+       staff.employee_age AS Age, staff.employee_nationality AS Nationality,
+       CAST(coalesce(sales.n, 0) AS {count_type}) AS Total_Interactions,
+       CAST(sales.revenue AS DECIMAL(38,2)) AS Total_Revenue
+FROM staff JOIN spans ON staff.span <=> spans.span LEFT JOIN sales USING (employeeId)
 ORDER BY Employee_ID
 """,
     "customer_engagement_stats": """

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import MONEY_SUM, mean_cents_half_away
 from starmart.operators.keys import with_row_key
-from starmart.plans.dimensions import SMALL_TABLE_ROWS
 
 COUNT_WEIGHTED = "decimal(38,0)"
 
@@ -97,8 +96,7 @@ def employee_performance_stats(fact: DataFrame, dim_employees: DataFrame) -> Dat
         .agg(rows_measure(fact).alias("n"), sum_measure(fact, "Total", money=True).alias("rev"))
     )
     joined = dim_employees.join(per_emp, "employeeId", "left")
-    numbered = with_row_key(joined, "Employee_ID", (F.asc_nulls_last("employeeId"),),
-                            small_limit=SMALL_TABLE_ROWS)
+    numbered = with_row_key(joined, "Employee_ID", ("employeeId",), same_rows=dim_employees)
     return numbered.select(
         "Employee_ID",
         F.col("employee_age").alias("Age"),

@@ -31,6 +31,8 @@ from starmart.streaming import lines as ST
 RUN_DATE = "2024-12-31"
 # Catalog namespace in which refresh jobs make their refreshed tables current.
 REFRESH_NAMESPACE = "etl_refresh"
+# Catalog namespace of the tables that streams keep current.
+STREAM_NAMESPACE = "live"
 
 
 class _LazyDims(Mapping):
@@ -75,9 +77,13 @@ class Star:
         """Fact rows resolving only the lookup keys (dateId, timeId, adressId) named."""
         return FX.fact_rows(self.src, self.dims, need=need)
 
-    def weighted(self, *need: str) -> DataFrame:
+    def line_sums(self, *need: str) -> DataFrame:
+        """Like ``fact``, for reports that join the tracks after summing per track."""
+        return FX.fact_rows(self.src, self.dims, need=need, check_tracks=False)
+
+    def weighted(self, *need: str, check_tracks: bool = True) -> DataFrame:
         """Literal-grain weighted fact rows resolving only the lookup keys named."""
-        return FX.weighted_fact_rows(self.src, self.dims, need=need)
+        return FX.weighted_fact_rows(self.src, self.dims, need, check_tracks)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.dims[name]
@@ -142,9 +148,13 @@ def dim_time_literal(spark: SparkSession, source_dir: str) -> DataFrame:
     return written(spark, dim, "dim_time_literal")
 
 
+def _fact(star: Star) -> DataFrame:
+    return FX.fact_sales(star.src, star.dims)
+
+
 def fact_sales(spark: SparkSession, source_dir: str, as_of=RUN_DATE) -> DataFrame:
     """Build and write the conformed sales fact."""
-    return written(spark, FX.number_fact(Star(spark, source_dir, as_of).fact_rows), "fact_sales")
+    return written(spark, _fact(Star(spark, source_dir, as_of)), "fact_sales")
 
 
 def fact_sales_literal(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,17 +168,20 @@ def fact_sales_literal(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ the five reports
 
 def _reports(star: Star, weighted: bool) -> dict:
-    rows = star.weighted if weighted else star.fact
-    fact = rows()
+    def rows(*need: str, check_tracks: bool = False) -> DataFrame:
+        if weighted:
+            return star.weighted(*need, check_tracks=check_tracks)
+        return star.fact(*need) if check_tracks else star.line_sums(*need)
+
     return {
         "genre_track_sales_stats": lambda: R.genre_track_sales_stats(
-            fact, star["dim_tracks"], star["dim_track_genre"], star["dim_genres"]),
+            rows(), star["dim_tracks"], star["dim_track_genre"], star["dim_genres"]),
         "employee_performance_stats": lambda: R.employee_performance_stats(
-            fact, star["dim_employees"]),
+            rows(check_tracks=True), star["dim_employees"]),
         "customer_engagement_stats": lambda: R.customer_engagement_stats(
-            fact, star["dim_customers"]),
+            rows(check_tracks=True), star["dim_customers"]),
         "composer_performance_stats": lambda: R.composer_performance_stats(
-            fact, star["dim_tracks"]),
+            rows(), star["dim_tracks"]),
         "genre_yearly_revenue_stats": lambda: R.genre_yearly_revenue_stats(
             rows("dateId"), star["dim_tracks"], star["dim_track_genre"], star["dim_genres"],
             star["dim_date"]),
@@ -210,7 +223,7 @@ def genre_year_matrix(spark: SparkSession, source_dir: str,
                       years=(2021, 2022, 2023, 2024, 2025)) -> DataFrame:
     """Chart data: revenue per genre with one column per listed year."""
     star = Star(spark, source_dir)
-    by_year = R.genre_yearly_revenue(star.fact("dateId"), star["dim_tracks"],
+    by_year = R.genre_yearly_revenue(star.line_sums("dateId"), star["dim_tracks"],
                                      star["dim_track_genre"], star["dim_genres"], star["dim_date"])
     return R.genre_year_matrix(by_year, years)
 
@@ -220,20 +233,20 @@ def genre_year_matrix(spark: SparkSession, source_dir: str,
 def revenue_by_media_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units, revenue and sale rows per media type of the sold tracks."""
     star = Star(spark, source_dir)
-    return A.revenue_by_media_type(star.fact(), star.src["track"], star.src["media_type"])
+    return A.revenue_by_media_type(star.line_sums(), star.src["track"], star.src["media_type"])
 
 
 def revenue_by_artist(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and revenue per artist of each sold track's album."""
     star = Star(spark, source_dir)
-    return A.revenue_by_artist(star.fact(), star.src["track"], star.src["album"],
+    return A.revenue_by_artist(star.line_sums(), star.src["track"], star.src["album"],
                                star.src["artist"])
 
 
 def revenue_by_album(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units, revenue and sale rows per album of the sold tracks."""
     star = Star(spark, source_dir)
-    return A.revenue_by_album(star.fact(), star.src["track"], star.src["album"])
+    return A.revenue_by_album(star.line_sums(), star.src["track"], star.src["album"])
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -299,7 +312,7 @@ def customer_cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _genre_year(star: Star) -> DataFrame:
-    return R.genre_yearly_revenue(star.fact("dateId"), star["dim_tracks"], star["dim_track_genre"],
+    return R.genre_yearly_revenue(star.line_sums("dateId"), star["dim_tracks"], star["dim_track_genre"],
                                   star["dim_genres"], star["dim_date"])
 
 
@@ -372,8 +385,9 @@ def dropped_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and revenue of source lines, fact and quarantine; fails when they do not add up."""
     star = Star(spark, source_dir)
-    return QL.fact_source_reconciliation(star.src["invoice_line"], star.fact(),
-                                         QL.dropped_sales_lines(star.src))
+    found = QL.fact_source_reconciliation(star.src["invoice_line"], star.fact(),
+                                          QL.dropped_sales_lines(star.src))
+    return QL.require_reconciled(found)
 
 
 def invoice_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -433,34 +447,37 @@ def staging_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _build(spark, source_dir, literal=False, **kw) -> P.StarBuild:
+def _build(spark, source_dir, as_of=None, literal=False, **kw) -> P.StarBuild:
     suffix = "_literal" if literal else ""
-    return P.StarBuild(spark, source_dir, fresh_dir(spark, "star" + suffix), as_of=RUN_DATE,
+    return P.StarBuild(spark, source_dir, fresh_dir(spark, "star" + suffix), as_of=as_of,
                        literal=literal, star_namespace="etl_staging" + suffix,
                        reporting_namespace="analysis" + suffix, **kw)
 
 
-def star_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the nightly job into a new root; (table_name, row_count) of the star."""
-    result = _build(spark, source_dir).run()
+def star_build(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Run the nightly job into a new root; (table_name, row_count) of the star.
+
+    ``as_of`` is the run date that ages are counted to, by default today.
+    """
+    result = _build(spark, source_dir, as_of).run()
     return P.counts_frame(spark, result.counts)
 
 
-def star_build_literal(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_build_literal(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """The nightly job in the literal grain; the fact's count is the sum of line weights."""
-    result = _build(spark, source_dir, literal=True).run()
+    result = _build(spark, source_dir, as_of, literal=True).run()
     return P.counts_frame(spark, result.counts, literal=True)
 
 
 def star_build_restart(spark: SparkSession, source_dir: str,
-                       stop_after: str = "dim_tracks") -> DataFrame:
+                       stop_after: str = "dim_tracks", as_of=None) -> DataFrame:
     """Stop a run after ``stop_after`` and resume it; the resumed run finishes the star."""
-    first = _build(spark, source_dir)
+    first = _build(spark, source_dir, as_of)
     try:
         first.run(stop_after=stop_after)
     except P.StopRequested:
         pass
-    resumed = P.StarBuild(spark, source_dir, first.root, run_id=first.run_id, as_of=RUN_DATE,
+    resumed = P.StarBuild(spark, source_dir, first.root, run_id=first.run_id, as_of=as_of,
                           star_namespace=first.star_ns, reporting_namespace=first.report_ns)
     return P.counts_frame(spark, resumed.run().counts)
 
@@ -516,7 +533,7 @@ def csv_roundtrip_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the invoice lines through deduplication into a sink; return the sink."""
     root = fresh_dir(spark, "stream-dedup")
-    lines = ST.line_stream(spark, source_dir, "invoice_line.parquet")
+    lines = ST.line_stream(spark, S.source_path(source_dir, "invoice_line"))
     ST.run_dedup(lines, f"{root}/sink", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/sink")
 
@@ -525,7 +542,7 @@ def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the invoice lines into the fact sink (and quarantine); return the sink."""
     root = fresh_dir(spark, "stream-fact")
     src = S.SourceSet(spark, raw_dir=source_dir)
-    lines = ST.line_stream(spark, source_dir, "invoice_line.parquet")
+    lines = ST.line_stream(spark, S.source_path(source_dir, "invoice_line"))
     ST.run_fact_load(lines, src, ST.static_dims(src, RUN_DATE), f"{root}/fact",
                      f"{root}/quarantine", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/fact").select(*ST.STREAM_FACT_COLUMNS)
@@ -535,10 +552,10 @@ def stream_genre_yearly_revenue(spark: SparkSession, source_dir: str) -> DataFra
     """Maintain revenue per genre and year over the line stream; return the result table."""
     root = fresh_dir(spark, "stream-genre-year")
     src = S.SourceSet(spark, raw_dir=source_dir)
-    lines = ST.line_stream(spark, source_dir, "invoice_line.parquet")
+    lines = ST.line_stream(spark, S.source_path(source_dir, "invoice_line"))
     ST.run_genre_year_revenue(lines, src, ST.static_dims(src, RUN_DATE), f"{root}/result",
-                              f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/result")
+                              STREAM_NAMESPACE, f"{root}/checkpoint")
+    return spark.table(f"{STREAM_NAMESPACE}.genre_yearly_revenue")
 
 
 # ------------------------------------------------------------ further star checks and rollups

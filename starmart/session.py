@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -39,12 +40,18 @@ def build_session(master: str = "local[*]", app: str = "starmart",
     return spark
 
 
+def is_local(master: str) -> bool:
+    """Whether a master URL runs driver and executors as one process."""
+    return re.fullmatch(r"local(\[[^]]*\])?", master) is not None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder: the session's checkpoint directory.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can
     reach; jobs write intermediate tables and streaming checkpoints below it.
-    Only where it is unset (local runs, tests) a fresh folder is made and set.
+    Where it is unset, a local run (as in tests) gets a fresh folder; on a
+    cluster each executor would write to a disk of its own, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
         conf = spark.conf.get("spark.checkpoint.dir", None)
         if conf:
             sc.setCheckpointDir(conf)
+        elif not is_local(sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         else:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
         current = sc.getCheckpointDir()

@@ -19,8 +19,8 @@ def test_keys_are_gap_free_and_ordered(spark, parts):
     # odd rows: nulls in either column and exact duplicates
     df = df.unionByName(spark.createDataFrame(
         [(None, 1), (None, None), (3, None), (3, None)], "a bigint, b bigint"))
-    out = with_row_key(df, "k", [F.asc_nulls_last("a"), F.asc_nulls_last("b")],
-                       num_partitions=parts).collect()
+    out = with_row_key(df, "k", ["a", "b"],
+                       ranges=parts).collect()
     out.sort(key=lambda r: r.k)
     assert [r.k for r in out] == list(range(1, len(out) + 1))
     assert all(_sort_key(out[i]) <= _sort_key(out[i + 1]) for i in range(len(out) - 1))
@@ -28,12 +28,12 @@ def test_keys_are_gap_free_and_ordered(spark, parts):
 
 def test_keys_start_after_offset(spark):
     df = spark.createDataFrame([(5,), (1,), (3,)], "a bigint")
-    out = with_row_key(df, "k", [F.asc("a")], start=11).orderBy("k").collect()
+    out = with_row_key(df, "k", ["a"], start=11).orderBy("k").collect()
     assert [(r.a, r.k) for r in out] == [(1, 11), (3, 12), (5, 13)]
-    small = with_small_row_key(df, "k", [F.asc("a")], start=11).orderBy("k").collect()
+    small = with_small_row_key(df, "k", ["a"], start=11).orderBy("k").collect()
     assert [(r.a, r.k) for r in small] == [(1, 11), (3, 12), (5, 13)]
 
 
 def test_empty_input_gives_no_keys(spark):
     df = spark.createDataFrame([], "a bigint")
-    assert with_row_key(df, "k", [F.asc("a")]).count() == 0
+    assert with_row_key(df, "k", ["a"]).count() == 0

@@ -18,18 +18,25 @@ def test_report_plans_stay_in_the_jvm(spark, sf001):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job
 
 
-def test_scans_are_pruned(spark, sf001):
+def test_reports_sum_lines_before_they_look_at_tracks(spark, sf001):
     plan = _plan(Q.revenue_by_media_type(spark, sf001))
-    # the invoice scan reads only the columns the fact needs
-    assert "ReadSchema: struct<InvoiceId:bigint,CustomerId:bigint,InvoiceDate:timestamp_ntz," \
-           "BillingAddress:string,BillingCity:string" in plan or "Total:decimal" not in plan
-
-
-def test_fact_numbering_reads_the_stored_range_partitions(spark, sf001):
-    from starmart.plans import facts as FX
-
-    plan = _plan(FX.number_fact(Q.Star(spark, sf001).fact_rows))
-    # the numbering reads the checkpointed, range-partitioned copy and adds the
-    # broadcast per-partition offsets; no window runs over the fact itself
-    assert "Scan ExistingRDD" in plan
-    assert "BroadcastHashJoin" in plan
+    # lines are shuffled by invoice only; their sums per track are what meets the tracks
+    assert "LeftSemi" not in plan
+    # no address, date or time is looked up, so neither is built
+    assert "BillingAddress AS" not in plan and "street" not in plan and "dateId" not in plan
+
+
+def test_bounded_dimensions_are_broadcast(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(Q.hourly_sales_profile(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [hour" in plan and "SortMergeJoin [hour" not in plan
+
+
+def test_fact_numbering_stores_no_copy(spark, sf001):
+    plan = _plan(Q._fact(Q.Star(spark, sf001)))
+    assert "Scan ExistingRDD" not in plan
+    assert "__key_range" in plan and "BroadcastHashJoin" in plan
