@@ -10,7 +10,7 @@ first, so the final ``count`` runs over already-distinct pairs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -329,6 +329,14 @@ DIMENSION_ATTRIBUTES = {
     "city": ("dim_addresses", "adressId", "adressId"),
     "state": ("dim_addresses", "adressId", "adressId"),
     "postal_code": ("dim_addresses", "adressId", "adressId"),
+    "second": ("dim_time", "timeId", "timeId"),
+    "employee_gender": ("dim_employees", "employeeId", "employeeId"),
+    # one row per track, see ``track_attributes``
+    "track_name": ("tracks", "dim_tracks_trackId", "trackId"),
+    "track_author": ("tracks", "dim_tracks_trackId", "trackId"),
+    "album_title": ("tracks", "dim_tracks_trackId", "trackId"),
+    "artist_name": ("tracks", "dim_tracks_trackId", "trackId"),
+    "genre_name": ("tracks", "dim_tracks_trackId", "trackId"),
 }
 
 
@@ -393,3 +401,109 @@ def star_key_integrity(fact: DataFrame, dims: dict[str, DataFrame], links=STAR_L
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ------------------------------------------------------------ wide table, cube, baskets
+
+def track_attributes(track: DataFrame, album: DataFrame, artist: DataFrame, genre: DataFrame) -> DataFrame:
+    """One row per track: trackId, track_name, track_author, album_title, artist_name, genre_name.
+
+    An album listed with several titles gives its smallest one, so no sale is repeated.
+    """
+    none = genre.select(F.lit(None).cast("bigint").alias("MediaTypeId"), F.lit(None).cast("string").alias("Name")).limit(0)
+    return track_catalog_enriched(track, album, artist, genre, none).select(
+        F.col("TrackId").alias("trackId"), "track_name", F.col("Composer").alias("track_author"),
+        "album_title", "artist_name", "genre_name")
+
+
+def sales_wide_table(fact: DataFrame, dims: Mapping[str, DataFrame], tracks: DataFrame) -> DataFrame:
+    """Every sale with the readable attributes of its dimensions, one row per fact row."""
+    return (
+        fact.join(F.broadcast(dims["dim_date"].select("dateId", "date")), "dateId", "left")
+        .join(F.broadcast(dims["dim_time"].select("timeId", "hour", "minute", "second")), "timeId", "left")
+        .join(dims["dim_customers"].select("customerId", "customer_nationality"), "customerId", "left")
+        .join(dims["dim_employees"].select("employeeId", "employee_age", "employee_nationality"), "employeeId", "left")
+        .join(dims["dim_addresses"], "adressId", "left")
+        .join(tracks, F.col("dim_tracks_trackId") == F.col("trackId"), "left")
+        .select("salesId", "Quantity", "UnitPrice", "Total", "date", "hour", "minute", "second", "customerId",
+                "customer_nationality", "employeeId", "employee_age", "employee_nationality", "street", "postal_code",
+                "city", "state", F.col("dim_tracks_trackId").alias("trackId"), "track_name", "track_author",
+                "album_title", "artist_name", "genre_name")
+    )
+
+
+CUBE_ATTRIBUTES = ("genre_name", "track_author", "album_title", "customer_nationality", "year")
+
+
+def sales_cube(fact: DataFrame, dims: Mapping[str, DataFrame], by: Sequence[str] = CUBE_ATTRIBUTES) -> DataFrame:
+    """Units, revenue and sale rows for every subset of the attributes ``by``, totals included.
+
+    ``grouped_by`` names the subset, which tells a subtotal from a missing value.
+    The fact is summed to one row per full combination first; subtotals are sums of those.
+    """
+    finest = sales_by_dimensions(fact, dims, by)
+    # bit i from the left is set where attribute i is summed over
+    level = F.grouping_id(*by)
+    names = F.array_compact(F.array(*(
+        F.when(F.col("level").bitwiseAND(F.lit(1 << (len(by) - 1 - i))) == 0, F.lit(a)) for i, a in enumerate(by))))
+    return (
+        finest.cube(*by).agg(level.alias("level"), F.sum("units").cast("bigint").alias("units"),
+                             F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+                             F.sum("sales_rows").cast("bigint").alias("sales_rows"))
+        .select(F.array_join(names, ",").alias("grouped_by"), *by, "units", "revenue", "sales_rows")
+    )
+
+
+def _baskets(lines: DataFrame) -> DataFrame:
+    return lines.select("InvoiceId", "TrackId").distinct()
+
+
+def tracks_sold_together(lines: DataFrame) -> DataFrame:
+    """Pairs of tracks on common invoices, with how far they exceed chance (lift).
+
+    Pairs are formed within an invoice, so their number follows the invoices'
+    lengths and not the tracks' popularity; the hit track is on many invoices,
+    but each adds only its own few pairs.
+    """
+    held = _baskets(lines)
+    per_track = held.groupBy("TrackId").agg(F.count(F.lit(1)).alias("n"))
+    total = held.select("InvoiceId").distinct().agg(F.count(F.lit(1)).alias("total"))
+    pairs = (
+        held.select("InvoiceId", F.col("TrackId").alias("track_a"))
+        .join(held.select("InvoiceId", F.col("TrackId").alias("track_b")), "InvoiceId")
+        .where(F.col("track_a") < F.col("track_b"))
+        .groupBy("track_a", "track_b").agg(F.count(F.lit(1)).alias("invoices"))
+    )
+    return (
+        pairs.join(per_track.select(F.col("TrackId").alias("track_a"), F.col("n").alias("invoices_a")), "track_a")
+        .join(per_track.select(F.col("TrackId").alias("track_b"), F.col("n").alias("invoices_b")), "track_b")
+        .join(F.broadcast(total))  # one row
+        .select("track_a", "track_b", "invoices", "invoices_a", "invoices_b",
+                (F.col("invoices").cast("double") * F.col("total")
+                 / (F.col("invoices_a").cast("double") * F.col("invoices_b"))).alias("lift"))
+    )
+
+
+def track_suggestions(lines: DataFrame, invoices: DataFrame, n: int = 10, min_invoices: int = 2) -> DataFrame:
+    """Up to ``n`` tracks per customer that they have not bought, best first.
+
+    A track scores the sum of its lifts over the customer's own tracks, counting
+    pairs that sold together on at least ``min_invoices`` invoices, so one chance
+    meeting suggests nothing. Ties go to the smaller track id. Columns:
+    customerId, rank, trackId, score, because_of (how many own tracks point to it).
+    """
+    pairs = tracks_sold_together(lines).where(F.col("invoices") >= min_invoices)
+    both = pairs.select(F.col("track_a").alias("TrackId"), F.col("track_b").alias("trackId_2"), "lift").union(
+        pairs.select("track_b", "track_a", "lift"))
+    owned = (_baskets(lines).join(invoices.select("InvoiceId", "CustomerId"), "InvoiceId")
+             .select("CustomerId", "TrackId").distinct())
+    scored = (
+        owned.join(both, "TrackId").groupBy("CustomerId", F.col("trackId_2").alias("TrackId"))
+        .agg(F.sum("lift").alias("score"), F.count(F.lit(1)).alias("because_of"))
+        .join(owned, ["CustomerId", "TrackId"], "left_anti")
+        .withColumn("score", F.round("score", 6))  # sums in another order must not change the ranks
+    )
+    best = Window.partitionBy("CustomerId").orderBy(F.desc("score"), F.asc("TrackId"))
+    return (scored.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= n)
+            .select(F.col("CustomerId").alias("customerId"), "rank", F.col("TrackId").alias("trackId"),
+                    "score", "because_of"))

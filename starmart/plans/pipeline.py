@@ -299,3 +299,20 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], literal: bool = Fa
     schema = T.StructType([T.StructField("table_name", T.StringType()),
                            T.StructField("row_count", count_type)])
     return spark.createDataFrame(rows, schema)
+
+
+def table_profiles(build: StarBuild) -> DataFrame:
+    """(table_name, row_count, null_values, text_characters) of each table of a finished build.
+
+    The figures change with any lost row, value or character, so two builds can be compared by them.
+    """
+    out = None
+    for name in STAR_TABLES:
+        df = build.table(name)
+        nulls = sum((F.col(c).isNull().cast("bigint") for c in df.columns), F.lit(0))
+        texts = [F.coalesce(F.char_length(c).cast("bigint"), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+        part = df.agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(nulls), F.lit(0)).alias("null_values"),
+                      F.coalesce(F.sum(sum(texts, F.lit(0))), F.lit(0)).cast("bigint").alias("text_characters"))
+        part = part.select(F.lit(name).alias("table_name"), *part.columns)
+        out = part if out is None else out.unionByName(part)
+    return out

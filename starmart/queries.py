@@ -66,7 +66,9 @@ class Star:
     @cached_property
     def dims(self) -> Mapping[str, DataFrame]:
         """The conformed dimensions, each built on first use only."""
-        return _LazyDims(lambda: D.build_dimensions(self.src, self.as_of, lazy=True))
+        return _LazyDims(lambda: {
+            **D.build_dimensions(self.src, self.as_of, lazy=True),
+            "tracks": lambda: A.track_attributes(*(self.src[s] for s in ("track", "album", "artist", "genre")))})
 
     @cached_property
     def fact_rows(self) -> DataFrame:
@@ -360,6 +362,30 @@ def sales_by_dimensions(spark: SparkSession, source_dir: str,
     return A.sales_by_dimensions(star.fact(*sorted(need)), star.dims, list(by))
 
 
+def sales_cube(spark: SparkSession, source_dir: str, by=A.CUBE_ATTRIBUTES) -> DataFrame:
+    """The sales measures over every combination of the attributes ``by``, with all subtotals."""
+    star = Star(spark, source_dir)
+    need = {A.DIMENSION_ATTRIBUTES[a][1] for a in by} & set(FX.LOOKUP_KEYS)
+    return A.sales_cube(star.fact(*sorted(need)), star.dims, list(by))
+
+
+def sales_wide_table(spark: SparkSession, source_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Write every sale with the readable attributes of all its dimensions, for dashboards and notebooks."""
+    star = Star(spark, source_dir, as_of)
+    return written(spark, A.sales_wide_table(_fact(star), star.dims, star["tracks"]), "sales_wide_table")
+
+
+def tracks_sold_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each pair of tracks is on one invoice, and how far that exceeds chance."""
+    return A.tracks_sold_together(FX.kept_lines(S.SourceSet(spark, raw_dir=source_dir)))
+
+
+def track_suggestions(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """Tracks to suggest to each customer, learned from what sells together."""
+    src = S.SourceSet(spark, raw_dir=source_dir)
+    return A.track_suggestions(FX.kept_lines(src), src["invoice"], n)
+
+
 # ------------------------------------------------------------ hierarchy
 
 def employee_reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
