@@ -589,7 +589,9 @@ def stream_genre_yearly_revenue(spark: SparkSession, source_dir: str) -> DataFra
 def star_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows per star link that find no, or several, dimension rows."""
     star = Star(spark, source_dir)
-    return A.star_key_integrity(star.fact_rows, star.dims)
+    # the fact's keys are derived once and read per link
+    keys = written(spark, star.fact_rows.select(*(fact_key for fact_key, *_ in A.STAR_LINKS)), "fact_keys")
+    return A.star_key_integrity(keys, star.dims)
 
 
 def employee_nationality_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
