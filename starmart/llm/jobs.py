@@ -33,8 +33,7 @@ def _held_out() -> Column:
 def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     """The toxicity model fitted on the labelled documents that are not held out."""
     labels = table(spark, sf_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
-    texts = table(spark, sf_dir, "documents").select("doc_id", "text")
-    return ToxicityModel.fit(texts.join(labels, "doc_id").select("text", "toxic"))
+    return ToxicityModel.fit(table(spark, sf_dir, "documents"), labels)
 
 
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

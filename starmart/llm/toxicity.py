@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.common import stored
 
-# Labelled rows that a model is fitted on, at most; they are picked by a hash of their text.
+# Labelled rows that a model is fitted on, at most; they are picked by a hash of their doc_id.
 MAX_TRAINING_ROWS = 20_000
 BUCKETS = 1 << 20
 # Letters at a word's start that count as a term of their own, so that unseen endings of a known stem are caught.
@@ -45,11 +43,15 @@ class ToxicityModel:
         self.vocabulary, self.machine, self.base = vocabulary, machine, base
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
-        """Fit on rows (text, toxic). Equal texts count once; rows without a label are left out."""
-        unique = labelled.where("toxic is not null").groupBy("text").agg(F.max("toxic").cast("double").alias("toxic"))
-        picked = unique.orderBy(F.xxhash64("text"), "text").limit(max_rows)
-        rows = stored(picked.select("toxic", terms(F.col("text")).alias("terms")), "toxicity-rows")
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
+        """Fit on the texts of ``docs`` that ``labels`` (doc_id, toxic) covers. Equal texts count once."""
+        known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(
+            F.max("toxic").cast("double").alias("toxic"))
+        picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)  # small enough to broadcast
+        texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+        rows = stored(texts.select(F.xxhash64("text").alias("key"), "toxic", terms(F.col("text")).alias("terms"))
+                      .groupBy("key").agg(F.max("toxic").alias("toxic"), F.first("terms").alias("terms")),
+                      "toxicity-rows")
         total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0.0))).first()
         base = toxic / total if total else 0.0
         if toxic in (0, total):
