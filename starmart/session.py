@@ -72,8 +72,18 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _on_file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system API."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+    fs, jpath = _on_file_system(spark, path)
+    return fs.exists(jpath)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file, not a folder."""
+    fs, jpath = _on_file_system(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
