@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import string
+import struct
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,7 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from starmart.llm.common import raw_texts, stored
 
@@ -22,8 +25,11 @@ SHARD_DOCS = 1024
 SHARD_TOKENS = 4 << 20
 PARTITION_TOKENS = 8 << 20
 # Words whose ids a Python worker remembers.
-CACHE_WORDS = 800_000
+CACHE_WORDS = 600_000
 BM25_K1, BM25_B = 1.2, 0.75
+PUNCTUATION = string.punctuation.encode()
+# Letters below this code point are lower-cased alike by every Unicode version.
+LATIN_END = 0x250
 
 
 class WordTokenizer:
@@ -34,6 +40,11 @@ class WordTokenizer:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self.code).newbyteorder("<")
+        # the byte-level spelling of Latin letters, in which the model takes a word
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {c: spell(chr(c))[0][0] for c in range(ord("a"), LATIN_END) if chr(c).isalpha()}
         self.known: dict[bytes, bytes] = {}
 
     @classmethod
@@ -44,17 +55,32 @@ class WordTokenizer:
         return cls._open[path]
 
     def encode(self, text: bytes) -> bytes:
-        """Little-endian 32-bit ids."""
+        """Little-endian ids of ``dtype``."""
         words = text.split()
-        known = self.known
-        if new := list({w for w in words if w not in known}):
-            if len(known) + len(new) > CACHE_WORDS:
-                known.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            for word, found in zip(new, encoded, strict=True):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join([known[w] for w in words])
+        found = list(map(self.known.get, words))
+        if None in found:
+            if len(self.known) > CACHE_WORDS:
+                self.known.clear()
+            for i, ids in enumerate(found):
+                if ids is None:
+                    found[i] = self.known.get(words[i]) or self._learn(words[i])
+        return b"".join(found)
+
+    def _learn(self, word: bytes) -> bytes:
+        """The ids of an unknown word; the punctuation after a letters-only word is a unit of its own."""
+        core = word.rstrip(PUNCTUATION)
+        letters = unicodedata.normalize("NFC", core.decode()).lower()
+        if letters.isalpha() and ord(max(letters)) < LATIN_END:
+            if tail := word[len(core):]:
+                ids = (self.known.get(core) or self._learn(core)) + (self.known.get(tail) or self._learn(tail))
+            else:
+                # such a word passes the tokenizer's own splitting whole, so the model can have it directly
+                tokens = self.tokenizer.model.tokenize(letters.translate(self.spelling))
+                ids = struct.pack(f"<{len(tokens)}{self.code}", *(t.id for t in tokens))
+        else:
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
+        self.known[word] = ids
+        return ids
 
 
 def tokenized(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
@@ -66,11 +92,11 @@ def tokenized(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     path = os.path.join(tokenizer_dir, TOKENIZER)
 
     def run(batches):
-        encode = WordTokenizer.get(path).encode
-        end = np.array([END_ID], dtype="<u4").tobytes()
+        tokenizer = WordTokenizer.get(path)
+        end = np.array([END_ID], dtype=tokenizer.dtype).tobytes()
         for batch in batches:
-            ids = [encode(t) + end for t in raw_texts(batch)]
-            arrays = [np.frombuffer(i, dtype="<u4") for i in ids]
+            ids = [tokenizer.encode(t) + end for t in raw_texts(batch)]
+            arrays = [np.frombuffer(i, dtype=tokenizer.dtype) for i in ids]
             keys = [int((a * np.uint32(0x9E3779B1)).min()) for a in arrays]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(a) for a in arrays], pa.int64()),
@@ -153,8 +179,11 @@ def _shards(batches) -> Iterator[tuple[list, list[np.ndarray]]]:
     """A partition's documents in runs of one shard each."""
     ids, docs, tokens = [], [], 0
     for batch in batches:
-        for doc_id, data in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), strict=True):
-            doc = np.frombuffer(data.as_py(), dtype="<u4")
+        for doc_id, n_tokens, data in zip(batch.column("doc_id").to_pylist(), batch.column("doc_tokens").to_pylist(),
+                                          batch.column("ids"), strict=True):
+            data = data.as_py()
+            # ids take two bytes each where the vocabulary allows it
+            doc = np.frombuffer(data, dtype=f"<u{len(data) // n_tokens}")
             if docs and (len(docs) == SHARD_DOCS or tokens + len(doc) > SHARD_TOKENS):
                 yield ids, docs
                 ids, docs, tokens = [], [], 0
@@ -174,7 +203,7 @@ def _pack_partition(batches):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([ids[d] for d, *_ in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
                  pa.array([r[2] for r in rows], pa.int64()),
-                 pa.array([docs[d][s:s + n].tobytes() for d, s, n, *_ in rows], pa.binary()),
+                 pa.array([docs[d][s:s + n].astype("<u4").tobytes() for d, s, n, *_ in rows], pa.binary()),
                  pa.array([len(docs[d]) for d, *_ in rows], pa.int64()),
                  pa.array([sequence_id + r[3] for r in rows], pa.int64()), pa.array([r[4] for r in rows], pa.int64())],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
