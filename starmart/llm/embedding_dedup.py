@@ -18,7 +18,7 @@ MIN_COSINE = 0.95
 SUBSPACES = 4
 # Vectors of one side of a comparison task, at most on average; denser slices are compared part by part.
 TASK_VECTORS = 16_384
-_ROWS, _PAIRS = 512, 1 << 16
+_ROWS, _COLUMNS, _PAIRS = 512, 2048, 1 << 16
 
 
 @lru_cache
@@ -79,9 +79,22 @@ def _slices(batches, dtype: str, min_cosine: float):
                         ["id", "copies", "data", "dims", "part", "slice", "visitor"])
 
 
-def _links(units: np.ndarray, part: int, visitor: np.ndarray, side: np.ndarray | None,
+def _candidates(near: np.ndarray, homes: int, limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs within ``limit`` of each other in one block; the first ``homes`` rows are paired with all later rows."""
+    norms, ones = (near * near).sum(axis=1, keepdims=True), np.ones((len(near), 1), dtype=np.float32)
+    # one product gives |x|^2 + |y|^2 - 2xy
+    left, right = np.hstack([near, norms, ones]), np.hstack([-2 * near, ones, norms]).T.copy()
+    for row in range(0, homes, _ROWS):
+        for column in range(row, len(near), _COLUMNS):
+            apart = left[row:min(row + _ROWS, homes)] @ right[:, column:column + _COLUMNS]
+            i, j = np.divmod(np.flatnonzero(apart.ravel() <= limit + 1e-5), apart.shape[1])
+            i, j = i + row, j + column
+            yield i[i < j], j[i < j]
+
+
+def _links(units: np.ndarray, part: int, homes: int, side: np.ndarray | None,
            min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Linked pairs of a task's vectors that this task answers for.
+    """Linked pairs of a task's vectors that this task answers for; the first ``homes`` are at home in its slice.
 
     Candidates are within the block's budget. Of the subspaces in which a pair is,
     the first answers for it, and there the slice in which one of the two is at home.
@@ -90,17 +103,10 @@ def _links(units: np.ndarray, part: int, visitor: np.ndarray, side: np.ndarray |
     rotation, blocks = geometry(dims)
     rotated = units @ rotation
     limits = [_budget(b, dims, min_cosine) for b in blocks]
-    near = rotated[:, blocks[part]].astype(np.float32)
-    norms = (near * near).sum(axis=1)
-    for start in range(0, len(units), _ROWS):
-        rows = slice(start, start + _ROWS)
-        apart = norms[rows, None] + norms[None, start:] - 2 * near[rows] @ near[start:].T
-        left, right = np.nonzero(apart <= limits[part] + 1e-5)
-        left, right = left + start, right + start
-        keep = (left < right) & ~(visitor[left] & visitor[right])
+    for left, right in _candidates(rotated[:, blocks[part]].astype(np.float32), homes, limits[part]):
         if side is not None:
-            keep &= side[left] != side[right]
-        left, right = left[keep], right[keep]
+            keep = side[left] != side[right]
+            left, right = left[keep], right[keep]
         for at in range(0, len(left), _PAIRS):
             i, j = left[at:at + _PAIRS], right[at:at + _PAIRS]
             linked = np.einsum("ij,ij->i", units[i], units[j]) >= min_cosine
@@ -163,13 +169,12 @@ def similarity_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> Dat
              .withColumn("a", F.least("own", "other")).withColumn("b", F.greatest("own", "other")))
 
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("visitor")
         ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
-        order = np.argsort(ids)
-        ids, copies = ids[order], copies[order]
-        units = _units(group["data"].iloc[order].tolist(), dtype)
-        side = group["own"].to_numpy()[order] if key[3] != key[4] else None
+        units, homes = _units(group["data"].tolist(), dtype), int((~group["visitor"]).sum())
+        side = group["own"].to_numpy() if key[3] != key[4] else None
         links, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-        for i, j in _links(units, int(key[1]), group["visitor"].to_numpy()[order], side, min_cosine):
+        for i, j in _links(units, int(key[1]), homes, side, min_cosine):
             np.add.at(links, i, copies[j])
             np.add.at(links, j, copies[i])
             _merge(root, i, j)
