@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.common import stored
+
 # Pages of a host whose trees are aligned together; larger hosts are dealt into more groups.
 GROUP_PAGES = 64
 # Different pages that a host's template needs before text that never varies counts as part of it.
@@ -222,7 +224,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"))
+    # stored, so that the join below can split the pages of a large host
+    sizes = stored(rows.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups")), "host-sizes")
     dealt = rows.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("groups")))
     kinds = dict(pages.dtypes)
     return dealt.groupBy("host", "part").applyInPandas(
