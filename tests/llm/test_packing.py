@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from starmart.llm.packing import Bm25Index, pack, pack_documents
+from starmart.llm.packing import Bm25Index, Statistics, pack, pack_documents, tokenized
 
 
 def test_every_id_lies_in_one_piece(docs_of):
@@ -65,3 +66,28 @@ def test_related_documents_share_a_sequence():
     for doc, _, _, sequence, _ in pack(docs, room=400):
         homes[sequence].add(doc % 8)
     assert all(len(h) == 1 for h in homes.values())
+
+
+def test_copies_meet_in_a_corpus_of_many_shards(docs_of):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(2000)]
+    texts = [" ".join(["the of and to", *rng.choices(words, k=25)]) for _ in range(2500)]
+    homes = defaultdict(set)
+    for p in pack_documents(docs_of(list(enumerate(texts * 2)))).collect():
+        homes[p.doc_id].add(p.sequence_id)
+    assert sum(bool(homes[i] & homes[i + 2500]) for i in range(2500)) > 0.95 * 2500
+
+
+def test_terms_are_weighed_by_all_documents(docs_of):
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(i)) for i in range(60)]
+    rows = tokenized(docs_of(list(enumerate(texts))), os.environ["TOKENIZER_DIR"]).repartition(7)
+    docs = [np.frombuffer(r.ids, dtype=f"<u{len(r.ids) // r.doc_tokens}") for r in rows.collect()]
+    counted, expected = Statistics.count(rows), Statistics.of(docs)
+    assert (counted.docs, counted.tokens) == (expected.docs, expected.tokens)
+    assert counted.having.tolist() == expected.having.tolist()
+    # where all documents of a shard share a rare term, the term keeps its weight
+    term = int(np.flatnonzero(counted.having > 1)[counted.having[counted.having > 1].argmin()])
+    shard = [d for d in docs if term in d]
+    assert not Bm25Index(shard).useful[term]
+    assert Bm25Index(shard, counted).useful[term]
