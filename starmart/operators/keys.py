@@ -3,8 +3,9 @@
 ``ROW_NUMBER() OVER (ORDER BY ...)`` with no ``PARTITION BY`` moves every row
 into a single task. Here the key space is cut into ranges instead:
 
-1. a bounded sample of the ordering's columns gives the range bounds, which
-   become constants of the plan, so a row's range depends on the row alone;
+1. a bounded sample of the ordering's columns gives the range bounds, one
+   constant array that each row searches by halving: a row's range depends on
+   the row alone, and the plan stays the same for any number of ranges;
 2. rows are counted per range and the counts summed into start offsets;
 3. each range numbers its own rows, and its offset is added.
 
@@ -17,11 +18,12 @@ following ones, so a heavy leading key is spread over several ranges.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sampled rows per range; the fullest range then holds little more than its share.
+# Sampled keys per range; the fullest range then holds little more than its share.
 SAMPLE_PER_RANGE = 50
 
 _RANGE, _OFFSET = "__key_range", "__key_offset"
@@ -31,45 +33,64 @@ def default_ranges(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _position(columns: Sequence[Column]) -> Column:
+def _position(columns: Sequence[str]) -> Column:
     """Columns as one value that compares ascending with nulls last."""
-    return F.struct(*(x for c in columns for x in (c.isNull(), c)))
+    return F.struct(*(x for i, c in enumerate(columns)
+                      for x in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))))
 
 
-def range_bounds(df: DataFrame, order: Sequence[str], ranges: int) -> list[Column]:
-    """Up to ``ranges - 1`` positions that cut the rows of ``df`` into even ranges."""
+def range_bounds(df: DataFrame, order: Sequence[str], ranges: int) -> list[str]:
+    """Up to ``ranges - 1`` positions, as JSON, that cut the rows of ``df`` into about even ranges.
+
+    The sample holds the keys whose hash lies below a limit set from the row
+    count, so every task keeps its own share of it and a rerun repeats it.
+    """
     if ranges == 1:
         return []
-    keys = df.select(*order)
-    # the smallest hashes are a sample of fixed size that a rerun repeats
-    sample = keys.orderBy(F.xxhash64(*order)).limit(SAMPLE_PER_RANGE * ranges)
-    rows = sample.orderBy(*(F.asc_nulls_last(c) for c in order)).collect()
-    picked = dict.fromkeys(rows[len(rows) * i // ranges] for i in range(1, ranges)) if rows else {}
-    types = [keys.schema[c].dataType for c in order]
-    return [_position([F.lit(v).cast(t) for v, t in zip(row, types)]) for row in picked]
+    keys = df.select(_position(order).alias("at"))
+    share = min(1.0, SAMPLE_PER_RANGE * ranges / max(1, keys.count()))
+    limit = F.lit(int(share * (1 << 32)))
+    sample = (keys.where(F.shiftrightunsigned(F.xxhash64("at"), 32) < limit)
+              .groupBy("at").agg(F.count(F.lit(1)).alias("n"))  # a key of many rows is one row of the sample
+              .orderBy("at").select(F.to_json("at").alias("at"), "n").collect())
+    total, picked, due = sum(r.n for r in sample), [], 1
+    for row, before in zip(sample, accumulate((r.n for r in sample), initial=0)):
+        if before * ranges >= due * total:
+            picked.append(row["at"])
+            due = before * ranges // total + 1
+    return picked
+
+
+def _range_of(df: DataFrame, order: Sequence[str], bounds: list[str]) -> Column:
+    """The number of bounds at or below a row's position, found by halving."""
+    if not bounds:
+        return F.lit(0)
+    schema = df.select(F.array(_position(order)).alias("b")).schema["b"].dataType.simpleString()
+    sorted_bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(bounds)}]"), schema))  # folded to a constant
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))))
 
+    def search(at: Column) -> Column:
+        return F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+            F.get(sorted_bounds, found + step - 1) <= at, found + step).otherwise(found))
 
-def _range_of(position: Column, bounds: list[Column], first: int = 0) -> Column:
-    """The number of bounds at or below a position, found by halving."""
-    if not bounds:
-        return F.lit(first)
-    half = len(bounds) // 2
-    return F.when(position < bounds[half], _range_of(position, bounds[:half], first)).otherwise(
-        _range_of(position, bounds[half + 1:], first + half + 1))
+    place = F.get(F.transform(F.array(_position(order)), search), F.lit(0))  # the position is built once per row
+    return F.coalesce(place, F.lit(0))
 
 
 def with_row_key(df: DataFrame, key: str, order: Sequence[str], start: int | Column = 1,
-                 ranges: int | None = None, same_rows: DataFrame | None = None) -> DataFrame:
+                 ranges: int | None = None, same_rows: DataFrame | None = None,
+                 similar_rows: DataFrame | None = None) -> DataFrame:
     """Add column ``key`` numbering the rows ``start, start+1, ...`` by ``order``.
 
     ``order`` names columns, compared ascending with nulls last. Rows tied on all
-    of them get distinct, arbitrary keys of the tied span. ``same_rows`` may give
-    the same ordering columns by a cheaper plan (without lookups that add columns
-    only); it is then sampled and counted in place of ``df``.
+    of them get distinct, arbitrary keys of the tied span. Cheaper plans can
+    stand in for ``df`` where it costs joins: ``same_rows`` gives the same
+    ordering columns and is counted, ``similar_rows`` gives about the same
+    and is sampled for the range bounds.
     """
-    counted = (df if same_rows is None else same_rows).select(*order)
-    bounds = range_bounds(counted, order, ranges or default_ranges(df))
-    place = _range_of(_position([F.col(c) for c in order]), bounds).alias(_RANGE)
+    counted = df if same_rows is None else same_rows
+    bounds = range_bounds(counted if similar_rows is None else similar_rows, order, ranges or default_ranges(df))
+    place = _range_of(df, order, bounds).alias(_RANGE)
     counts = counted.select(place).groupBy(_RANGE).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_RANGE, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias(_OFFSET))

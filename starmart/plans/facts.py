@@ -39,6 +39,11 @@ FACT_COLUMNS = (
     "employeeId", "adressId", "dim_tracks_trackId",
 )
 
+FACT_SCHEMA = (
+    "salesId bigint, Quantity bigint, UnitPrice decimal(10,2), Total decimal(31,2), dateId bigint, timeId bigint, "
+    "customerId bigint, employeeId bigint, adressId bigint, dim_tracks_trackId bigint"
+)
+
 FACT_ORDER = ("InvoiceId", "InvoiceLineId", "dim_tracks_trackId", "Quantity", "UnitPrice")
 LITERAL_ORDER = FACT_ORDER + ("dateId", "timeId", "adressId")
 
@@ -139,12 +144,21 @@ def fact_rows(src: SourceSet, dims: Mapping[str, DataFrame],
     )
 
 
+def numbered_rows(src: SourceSet, rows: DataFrame, same_rows: DataFrame | None = None, start: int = 1) -> DataFrame:
+    """``rows`` (as from ``fact_rows``) with their ``salesId`` from ``start``.
+
+    The key ranges are cut by the lines alone, whatever their invoices, so the
+    joins run twice: to count the ranges and to number them. The lookups add
+    keys, never rows: ``same_rows`` may leave them out for the count.
+    """
+    lines = src["invoice_line"].withColumnRenamed("TrackId", "dim_tracks_trackId").select(*FACT_ORDER)
+    return with_row_key(rows, "salesId", FACT_ORDER, start, same_rows=same_rows, similar_rows=lines)
+
+
 def fact_sales(src: SourceSet, dims: Mapping[str, DataFrame],
                invoice_weights: DataFrame | None = None) -> DataFrame:
     """The fact with gap-free salesIds in its order; with ``invoice_weights``, also ``w``."""
-    rows = fact_rows(src, dims, invoice_weights)
-    # the lookups add keys, never rows, so the ranges are counted without them
-    numbered = with_row_key(rows, "salesId", FACT_ORDER, same_rows=fact_rows(src, dims, need=()))
+    numbered = numbered_rows(src, fact_rows(src, dims, invoice_weights), fact_rows(src, dims, need=()))
     return numbered.select(*FACT_COLUMNS, *(["w"] if invoice_weights is not None else []))
 
 

@@ -76,6 +76,21 @@ def refresh_addresses(current: DataFrame, employees: DataFrame) -> DataFrame:
     return added
 
 
+def finished_batches(spark: SparkSession, fact_path: str) -> list[str]:
+    """The ids of the batches that were appended to a stored fact as a whole."""
+    record = f"{fact_path.rstrip('/')}-batches"
+    if not path_exists(spark, record):
+        return []
+    return [r.batch for r in spark.read.schema("batch string").json(record).distinct().collect()]
+
+
+def stored_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The rows of a stored fact's finished batches; a batch that was cut short stays invisible."""
+    # declared, or a batch id such as 001 would be read as a number
+    fact = spark.read.schema(f"{FX.FACT_SCHEMA}, batch string").parquet(fact_path)
+    return fact.where(F.col("batch").isin(finished_batches(spark, fact_path)))
+
+
 def append_fact_batch(spark: SparkSession, fact_path: str, rows: DataFrame, batch_id: str
                       ) -> DataFrame:
     """Append one batch of fact rows (``facts.fact_rows`` shape) to a stored fact.
@@ -85,19 +100,14 @@ def append_fact_batch(spark: SparkSession, fact_path: str, rows: DataFrame, batc
     order, changes nothing. A batch that was cut short is written anew. New
     salesIds continue after the largest finished one, in the fact's order.
     """
-    record = f"{fact_path.rstrip('/')}-batches"
-    done = ([r.batch for r in spark.read.schema("batch string").json(record).distinct().collect()]
-            if path_exists(spark, record) else [])
+    done = finished_batches(spark, fact_path)
     if batch_id in done:
-        return spark.read.parquet(fact_path)
-    start = 1
-    if done:
-        finished = spark.read.parquet(fact_path).where(F.col("batch").cast("string").isin(done))
-        start = (finished.agg(F.max("salesId")).first()[0] or 0) + 1  # one scalar
+        return stored_fact(spark, fact_path)
+    last = stored_fact(spark, fact_path).agg(F.max("salesId")).first()[0] if done else 0  # one scalar
     numbered = FX.with_row_key(rows, "salesId", FX.FACT_ORDER,
-                               start=start).select(*FX.FACT_COLUMNS)
+                               start=(last or 0) + 1).select(*FX.FACT_COLUMNS)
     (numbered.withColumn("batch", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(fact_path))
-    spark.createDataFrame([(batch_id,)], "batch string").write.mode("append").json(record)
-    return spark.read.parquet(fact_path)
+    spark.createDataFrame([(batch_id,)], "batch string").write.mode("append").json(f"{fact_path.rstrip('/')}-batches")
+    return stored_fact(spark, fact_path)

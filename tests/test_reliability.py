@@ -37,20 +37,33 @@ def test_repeating_any_batch_changes_nothing(spark, sf001):
     star = Q.Star(spark, sf001)
     rows = star.fact_rows
     path = fresh_dir(spark, "fact-batches")
-    batches = {f"b{i}": rows.where(F.pmod("InvoiceId", F.lit(3)) == i) for i in range(3)}
+    batches = {f"00{i}": rows.where(F.pmod("InvoiceId", F.lit(3)) == i) for i in range(3)}
     for name, batch in batches.items():
         RF.append_fact_batch(spark, path, batch, name)
 
     def stored():
-        return sorted(map(tuple, spark.read.parquet(path).collect()), key=str)
+        return sorted(map(tuple, RF.stored_fact(spark, path).collect()), key=str)
 
     before = stored()
     assert sorted(r[0] for r in before) == list(range(1, rows.count() + 1))
-    for name in ("b0", "b2", "b1"):
+    for name in ("000", "002", "001"):
         RF.append_fact_batch(spark, path, batches[name], name)
     assert stored() == before
 
 
+def test_a_batch_cut_short_stays_invisible_and_is_written_anew(spark, sf001):
+    rows = Q.Star(spark, sf001).fact_rows
+    first, second = (rows.where(F.col("InvoiceId") % 2 == i) for i in range(2))
+    path = fresh_dir(spark, "fact-cut-short")
+    before = RF.append_fact_batch(spark, path, first, "001").count()
+    # what a run that was stopped before its record leaves behind
+    (RF.stored_fact(spark, path).limit(9).withColumn("batch", F.lit("002"))
+     .write.mode("append").partitionBy("batch").parquet(path))
+    assert RF.stored_fact(spark, path).count() == before
+    out = RF.append_fact_batch(spark, path, second, "002")
+    assert sorted(r[0] for r in out.select("salesId").collect()) == list(range(1, rows.count() + 1))
+
+
 def test_reconciliation_fails_on_a_mismatch(spark, sf001):
     star = Q.Star(spark, sf001)
     lines, dropped = star.src["invoice_line"], QL.dropped_sales_lines(star.src)
