@@ -12,6 +12,7 @@ from starmart.llm.html_extraction import extract_main_text
 from starmart.llm.line_dedup import remove_repeated_chunks
 from starmart.llm.packing import pack_documents
 from starmart.llm.phrase_dedup import remove_repeated_passages
+from starmart.llm.phrase_mining import collocations
 from starmart.llm.secret_scan import FORMS, find_secrets, listed
 from starmart.llm.sharding import kd_shards
 from starmart.llm.simhash import simhash_groups
@@ -89,6 +90,11 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two and three words: lang, rank, phrase, a, l, r, n, score."""
+    return collocations(table(spark, sf_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page: page_id, url, text, n_chars."""
     return extract_main_text(table(spark, sf_dir, "pages"))
