@@ -16,6 +16,7 @@ from starmart.llm.phrase_mining import collocations
 from starmart.llm.secret_scan import FORMS, find_secrets, listed
 from starmart.llm.sharding import kd_shards
 from starmart.llm.simhash import simhash_groups
+from starmart.llm.source_mixing import cycled_weights, mix_sources, word_count
 from starmart.llm.toxicity import ToxicityModel
 
 # One document in so many is held out of training, chosen by a checksum of its id.
@@ -95,6 +96,13 @@ def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return collocations(table(spark, sf_dir, "documents"))
 
 
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A mix of all documents that weighs the sources 5, 2, 1 in turn and holds half as many words again."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words"))
+    mixed = mix_sources(docs, "words", "source", cycled_weights(docs, "source", (5.0, 2.0, 1.0)))
+    return mixed.select("row.doc_id", "size", "source_size", "target", "taken", "finish")
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page: page_id, url, text, n_chars."""
     return extract_main_text(table(spark, sf_dir, "pages"))
