@@ -45,6 +45,7 @@ FACT_SCHEMA = (
 )
 
 FACT_ORDER = ("InvoiceId", "InvoiceLineId", "dim_tracks_trackId", "Quantity", "UnitPrice")
+LINE_IDS = ("InvoiceId", "InvoiceLineId")
 LITERAL_ORDER = FACT_ORDER + ("dateId", "timeId", "adressId")
 
 
@@ -156,10 +157,14 @@ def numbered_rows(src: SourceSet, rows: DataFrame, same_rows: DataFrame | None =
 
 
 def fact_sales(src: SourceSet, dims: Mapping[str, DataFrame],
-               invoice_weights: DataFrame | None = None) -> DataFrame:
-    """The fact with gap-free salesIds in its order; with ``invoice_weights``, also ``w``."""
+               invoice_weights: DataFrame | None = None, with_line_ids: bool = False) -> DataFrame:
+    """The fact with gap-free salesIds in its order; with ``invoice_weights``, also ``w``.
+
+    ``with_line_ids`` keeps the columns of ``LINE_IDS``, by which a stored fact knows its lines again.
+    """
     numbered = numbered_rows(src, fact_rows(src, dims, invoice_weights), fact_rows(src, dims, need=()))
-    return numbered.select(*FACT_COLUMNS, *(["w"] if invoice_weights is not None else []))
+    return numbered.select(*FACT_COLUMNS, *(["w"] if invoice_weights is not None else []),
+                           *(LINE_IDS if with_line_ids else []))
 
 
 # ---------------------------------------------------------------- literal grain

@@ -4,17 +4,17 @@ Layout under a root folder on shared storage::
 
     <root>/runs/<run_id>/staging/<source>/__status=staged|rejected/
     <root>/runs/<run_id>/progress/<step>/            one JSON row per finished step
-    <root>/tables/<table>/<run_id>/                  one complete version per run
+    <root>/tables/<table>/part=run-<run_id>/         the table as this run built it
+    <root>/states/                                   which parts make up the star
 
-Every table version is written to its own new folder. The catalog points at
-the new versions (``ALTER TABLE ... SET LOCATION``) only after the last table,
-the fact, is written: until then readers see the previous star, also while a
-stopped run waits to be resumed.
+Every table is written to its own new folder, and one new state makes them all
+current after the last one, the fact, is written (see ``star_store``). Until
+then readers see the previous star, also while a stopped run waits to be
+resumed; at no time do they see a mix of both.
 
 Restarts: a step records (step, path, rows) only after its write committed.
 Re-running with the same ``run_id`` skips recorded steps and redoes the rest
-into fresh folders, so an interrupted write is never read and nothing is
-written twice. Every builder is deterministic for a given input and run date
+anew, so an interrupted write is never read and nothing is written twice. Every builder is deterministic for a given input and run date
 (surrogate keys included), so a resumed run produces the same star as an
 uninterrupted one.
 """
@@ -33,6 +33,7 @@ from pyspark.sql.utils import AnalysisException
 from starmart.plans import dimensions as D
 from starmart.plans import facts as FX
 from starmart.plans.report_views import REPORT_NAMES, view_sql
+from starmart.plans.star_store import StarStore
 from starmart.sources import staging as S
 from starmart.sources.schemas import STAR_SOURCES, struct_type
 
@@ -167,6 +168,7 @@ class StarBuild:
         self.read = read
         self.run_dir = f"{self.root}/runs/{self.run_id}"
         self.staging_dir = f"{self.run_dir}/staging"
+        self.store = StarStore(spark, root)
 
     # ---------------------------------------------------------- progress log
 
@@ -184,29 +186,19 @@ class StarBuild:
 
     # ---------------------------------------------------------- catalog
 
-    def _point_table(self, table: str, path: str) -> None:
-        name = f"{self.star_ns}.{table}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.star_ns}")
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {name}")
-        else:
-            self.spark.catalog.createTable(name, path=path, source="parquet")
-
     def table(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.star_ns}.{name}")
 
     # ---------------------------------------------------------- steps
 
     def _write_new(self, table: str, df: DataFrame) -> tuple[str, int]:
-        """Write one table version to a new folder and record it; returns (path, rows)."""
-        path = f"{self.root}/tables/{table}/{self.run_id}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
-        written = self.spark.read.parquet(path)
+        """Write one table to a new part of the store and record it; returns (part, rows)."""
+        part = f"run-{self.run_id}"
+        written = self.store.write(table, part, df)
         rows = (written.agg(F.sum("w")).first()[0] if table == "fact_sales" and self.literal
                 else written.count())
-        self._record(table, path, int(rows or 0))
-        return path, int(rows or 0)
+        self._record(table, part, int(rows or 0))
+        return part, int(rows or 0)
 
     def _write_versions(self, tables: list[str], builders: dict, done: dict) -> None:
         """Write the unfinished tables concurrently."""
@@ -232,7 +224,7 @@ class StarBuild:
         src = StagingSet(spark, self.staging_dir)
 
         def saved(table: str) -> DataFrame:
-            return spark.read.parquet(done[table][0])
+            return self.store.read(table, [done[table][0]])
 
         builders = {
             "dim_albums": lambda: D.dim_albums(src["album"]),
@@ -256,8 +248,11 @@ class StarBuild:
         checkpoint("dim_tracks")
 
         self._write_versions(["fact_sales"], {"fact_sales": lambda: self._fact(src, saved)}, done)
-        for table in STAR_TABLES:
-            self._point_table(table, done[table][0])
+        if "published" not in done:  # a finished run that is started again must not undo later refreshes
+            self.store.publish({t: [done[t][0]] for t in STAR_TABLES})
+            self._record("published", self.root, 0)
+        shown = (*FX.FACT_COLUMNS, "w") if self.literal else FX.FACT_COLUMNS
+        self.store.create_views(self.star_ns, {"fact_sales": shown})
         checkpoint("fact_sales")
 
         if "drop_staging" not in done:
@@ -270,7 +265,7 @@ class StarBuild:
     def _fact(self, src: S.SourceSet, saved) -> DataFrame:
         dims = {n: saved(n) for n in ("dim_date", "dim_time", "dim_addresses")}
         if not self.literal:
-            return FX.fact_sales(src, dims)
+            return FX.fact_sales(src, dims, with_line_ids=True)
         # Literal grain, stored as weighted lines: each surviving line once, with
         # its multiplicity w and keys of the first matching literal date and time
         # rows (all rows it matches share that date and that time of day).
@@ -278,7 +273,7 @@ class StarBuild:
         dims["dim_date"] = dims["dim_date"].groupBy("date").agg(F.min("dateId").alias("dateId"))
         dims["dim_time"] = dims["dim_time"].groupBy("hour", "minute", "second").agg(
             F.min("timeId").alias("timeId"))
-        return FX.fact_sales(src, dims, weights)
+        return FX.fact_sales(src, dims, weights, with_line_ids=True)
 
     def publish_views(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.report_ns}")

@@ -16,6 +16,8 @@ whole-stage-codegen span and never shuffles.
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,6 +183,12 @@ class SourceSet:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
 
+    def replacing(self, name: str, rows: DataFrame) -> SourceSet:
+        """The same sources with other staged rows for one of them."""
+        other = copy(self)
+        other._frames = self._frames | {name: rows}
+        return other
+
 
 class FrameSources(SourceSet):
     """Staged sources from raw DataFrames already in hand (for example rows a
