@@ -6,7 +6,7 @@ WITH years AS (
 ), shares AS (
   SELECT trackId AS id, count(*) AS times FROM dim_tracks GROUP BY id
 )
-SELECT (SELECT any_value(genre_name) FROM dim_genres WHERE genreId = dim_genre_genreId) AS Genre, year AS Year,
+SELECT genre_name AS Genre, year AS Year,
        CAST(sum(revenue * times) AS DECIMAL(38,2)) AS Total_Revenue
-FROM sold NATURAL JOIN shares JOIN dim_track_genre ON dim_track_trackId = id
+FROM sold NATURAL JOIN shares JOIN dim_track_genre ON dim_track_trackId = id JOIN dim_genres ON genreId = dim_genre_genreId
 GROUP BY ALL

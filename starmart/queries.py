@@ -15,14 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import hierarchy as H
+from starmart.plans import active_customers as AC
 from starmart.plans import analytics as A
 from starmart.plans import approx as AP
+from starmart.plans import customer_paths as CP
 from starmart.plans import dimensions as D
 from starmart.plans import pipeline as P
 from starmart.plans import facts as FX
 from starmart.plans import quality as QL
 from starmart.plans import refresh as RF
 from starmart.plans import reports as R
+from starmart.plans import royalties as RY
+from starmart.plans.star_store import StarStore
 from starmart.session import fresh_dir
 from starmart.sources import csv_io as CSV
 from starmart.sources import staging as S
@@ -328,6 +332,34 @@ def genre_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.genre_yoy_growth(_genre_year(Star(spark, source_dir)))
 
 
+def customer_churn_risk(spark: SparkSession, source_dir: str, as_of: str = "2025-12-31") -> DataFrame:
+    """Returning customers with the days since their last purchase against their usual gap between purchases."""
+    star = Star(spark, source_dir)
+    return CP.customer_churn_risk(star.fact("dateId"), star["dim_date"], as_of)
+
+
+def genre_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which genres customers discover next after each genre, and how soon."""
+    star = Star(spark, source_dir)
+    return CP.genre_paths(star.fact("dateId"), star["dim_date"], star["dim_track_genre"], star["dim_genres"])
+
+
+def composer_royalties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly royalty statements per composer, written; sales that credit nobody are written beside them."""
+    star = Star(spark, source_dir)
+    sources = star.fact("dateId"), star.src["track"], star["dim_date"]
+    written(spark, RY.revenue_without_composer(*sources), "sales_without_composer")
+    return written(spark, RY.composer_royalties(*sources), "composer_royalties")
+
+
+def active_customers(spark: SparkSession, source_dir: str, lengths=(7, 30, 365)) -> DataFrame:
+    """About how many different customers bought in the week, month and year up to each date."""
+    star = Star(spark, source_dir)
+    store = StarStore(spark, fresh_dir(spark, "daily_buyers"))
+    AC.add_days(store, star.fact("dateId"), star["dim_date"], "first-load")
+    return AC.active_customers(store.read(AC.TABLE), star["dim_date"], lengths)
+
+
 def customers_without_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged customers who have no sale in the fact."""
     star = Star(spark, source_dir)
