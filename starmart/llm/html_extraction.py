@@ -26,19 +26,35 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "
 # Elements that never hold an article's text, and names of classes, ids and roles that mark such parts.
 APART = {"nav", "aside", "footer", "form", "script", "style", "noscript", "template", "head", "title", "iframe", "svg",
          "button", "select", "textarea", "dialog", "menu", "object"}
-APART_NAMES = re.compile(
-    r"(^|[\s_-])(ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|popup|modal|newsletter|"
-    r"subscribe|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|comments?|disqus|replies|related|"
-    r"recommended|share|sharing|social|complementary|contentinfo|search)($|[\s_-])", re.IGNORECASE)
+APART_NAMES = set(
+    "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice popup modal newsletter "
+    "subscribe nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead comment comments disqus "
+    "replies related recommended teaser teasers share sharing social complementary contentinfo search".split())
+# Words that may stand beside them in a name, as in site-footer or comment-list; share-price is no such name.
+HOLDERS = set(
+    "site page top bottom left right list box bar block section container wrapper area slot link links button buttons "
+    "post posts article articles item items widget global form inner outer".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+
+def marks_apart(names: str) -> bool:
+    """Whether one of the names says that its element is no part of an article."""
+    for name in names.lower().split():
+        words = set(re.split("[_-]+", name)) - {""}
+        if words & APART_NAMES and words <= APART_NAMES | HOLDERS:
+            return True
+    return False
 
 
 class Node:
     """An element: equal neighbours of one label share a node, so repeated parts are one slot."""
 
-    __slots__ = ("label", "tag", "children", "texts", "apart", "slot")
+    __slots__ = ("label", "tag", "children", "texts", "apart", "apart_inside", "slot")
 
-    def __init__(self, label: str, tag: str, apart: bool):
+    def __init__(self, label: str, tag: str, apart: bool, apart_inside: bool = False):
         self.label, self.tag, self.apart = label, tag, apart
+        # the same, but without the names of elements around an article
+        self.apart_inside = apart_inside
         self.children: list[Node] = []
         self.texts: list[str] = []
         self.slot: Node | None = None
@@ -71,13 +87,15 @@ class Page(HTMLParser):
             self.open.append(parent)
             return
         in_article = any(n.tag in ("article", "main") for n in self.open)
-        apart = (parent.apart or tag in APART or (tag == "header" and not in_article)
-                 or (tag not in ("html", "body", "article", "main") and bool(APART_NAMES.search(names))))
+        by_tag = tag in APART or (tag == "header" and not in_article)
+        by_name = tag not in HEADINGS and tag not in ("html", "body") and marks_apart(names)
+        apart = parent.apart or by_tag or by_name
+        apart_inside = parent.apart_inside or by_tag or (by_name and (in_article or tag in ("article", "main")))
         label = f"{tag}.{re.sub(r'[0-9]+', '', names)}"
         if parent.children and parent.children[-1].label == label:
             node = parent.children[-1]
         else:
-            parent.children.append(node := Node(label, tag, apart))
+            parent.children.append(node := Node(label, tag, apart, apart_inside))
         self.open.append(node)
 
     handle_startendtag = handle_starttag
@@ -190,12 +208,19 @@ def main_text(page: Page, constant: set[int]) -> str:
         if held:
             inside.add(id(node))
         todo += [(c, held) for c in node.children]
-    blocks: dict[int, list[str]] = {}
-    for block, node, text in page.pieces:
-        if not node.apart and (id(node) in inside if inside else id(node.slot) not in constant):
-            blocks.setdefault(block, []).append(text)
-    lines = (" ".join("".join(parts).split()) for parts in blocks.values())
-    return "\n".join(line for line in lines if line)
+
+    def joined(wanted) -> str:
+        blocks: dict[int, list[str]] = {}
+        for block, node, text in page.pieces:
+            if wanted(node):
+                blocks.setdefault(block, []).append(text)
+        lines = (" ".join("".join(parts).split()) for parts in blocks.values())
+        return "\n".join(line for line in lines if line)
+
+    if not inside:
+        return joined(lambda n: not n.apart and id(n.slot) not in constant)
+    # where the name of an outer element hides every article, it does not mean what it says
+    return joined(lambda n: id(n) in inside and not n.apart) or joined(lambda n: id(n) in inside and not n.apart_inside)
 
 
 def _extract(group: pd.DataFrame) -> pd.DataFrame:
@@ -215,8 +240,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     template; varying slots are content, unless their element, class, id or role
     says that they are a menu, header, footer, sidebar, notice, advert, form or
     reader comments. Where a page marks its content as ``article`` or ``main``, that
-    is taken instead of the varying slots, with what all pages repeat in it. Character references are decoded, white space inside a block
-    becomes one space, and blocks are joined by line feeds.
+    is taken instead of the varying slots, with what all pages repeat in it.
+    Character references are decoded, white space inside a block becomes one
+    space, and blocks are joined by line feeds.
 
     Null or empty pages and pages without text give an empty text. Hosts with few
     different pages have no template, so only the elements' kinds decide. Pages

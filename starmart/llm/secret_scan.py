@@ -20,8 +20,10 @@ FORMS = {
 WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 # Character classes a candidate is told apart by, and the entropy in bits per character that a window of it must reach.
-# A window of 20 characters has 4.32 bits at most; random digits reach about 2.9, random base-64 characters about 4.1.
-CLASSES = [("^[0-9]+$", 4.4), ("^[0-9A-Fa-f]+$", 3.2), ("^[0-9a-z]+$|^[0-9A-Z]+$", 3.7), ("", 3.8)]
+# Random windows of each class reach its limit in about 97 of 100 cases or more.
+CLASSES = [("^[0-9]+$", 2.6), ("^[0-9A-F]+$|^[0-9a-f]+$", 3.0), ("^[0-9a-z]+$|^[0-9A-Z]+$", 3.48), ("", 3.63)]
+# Longer strings are searched in pieces of so many characters, each with the start of the next.
+PIECE = 64
 # Strings that look random and are not secret: words without digits, runs of the alphabet, placeholders,
 # the checksums that package files list, and paths whose parts are words or numbers.
 ALLOWED = ["^[^0-9]*$", "(?i)abcdefgh|01234567|12345678", "(?i)example|sample|dummy|placeholder|xxxx",
@@ -84,14 +86,32 @@ def top_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.lit(math.log2(window)) - lowest / window
 
 
-def _random_looking(text: Column) -> Column:
+def _pieces(text: Column) -> Column:
+    """A string in pieces that together hold all of its windows, so that the search takes linear time."""
+    cut = F.split(text, rf"(?<=\G.{{{PIECE}}})")
+    pieces = F.transform(cut, lambda piece, i: F.concat(
+        piece, F.coalesce(F.left(F.get(cut, i + 1), F.lit(WINDOW - 1)), F.lit(""))))
+    return F.filter(pieces, lambda piece: F.length(piece) >= WINDOW)
+
+
+def _looks_random(text: Column) -> Column:
     needed = F.lit(CLASSES[-1][1])
     for pattern, bits in reversed(CLASSES[:-1]):
         needed = F.when(text.rlike(pattern), F.lit(bits)).otherwise(needed)
-    allowed = F.forall(F.split(text, "[/_=-]+"), lambda part: part.rlike(PATH_PART))
+    allowed = F.forall(F.split(text, "[/_=-]+"), _is_word)
     for pattern in ALLOWED:
         allowed = allowed | text.rlike(pattern)
-    return ~allowed & (top_entropy(text) >= needed)
+    return ~allowed & F.exists(_pieces(text), lambda piece: top_entropy(piece) >= needed)
+
+
+def _is_word(part: Column) -> Column:
+    return part.rlike(PATH_PART)
+
+
+def _random_looking(text: Column) -> Column:
+    """Whether a string looks random, or what is left of it without the words and numbers it names its value by."""
+    value = F.array_join(F.filter(F.split(text, "[/_=-]+"), lambda part: ~_is_word(part)), "")
+    return _looks_random(text) | ((F.length(value) >= WINDOW) & (value != text) & _looks_random(value))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -100,7 +120,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Kinds are ``assign`` (a value given to a password, secret, token or API key),
     ``access`` (cloud access key ids), ``hex`` (long hexadecimal strings) and
     ``entropy``: other strings in which some window of 20 characters is as random
-    as its character class allows, unless an allow-list knows their form. Strings
+    as its character class allows, unless an allow-list knows their form. Words and
+    numbers around such a value, as in a path, do not hide it. Strings
     that overlap a known form are not listed again. Positions are code points,
     ``end`` exclusive; matches of one kind are leftmost and do not overlap. Null and
     empty texts hold no secrets; repeated rows and rows without a doc_id are

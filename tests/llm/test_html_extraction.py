@@ -39,3 +39,15 @@ def test_odd_pages(spark):
     got = {k: v[0] for k, v in texts(spark, rows + rows[4:5]).items()}
     assert got == {1: "", 2: "", 3: "only text &am", 4: "deep", 5: "cut off here & no", 6: "", 7: "\n".join("ab" * 3000)}
     assert texts(spark, []) == {}
+
+
+def test_names_that_only_contain_a_listed_word_hide_nothing(spark):
+    story = ("<article><h2 id='search'>The search</h2><p class='share-price'>It rose.</p>"
+             "<section id='related-work'><p>Others</p></section><div class='ad'>Buy</div>"
+             "<ul class='share-buttons'><li>Send</li></ul></article>")
+    kept = "The search\nIt rose.\nOthers"
+    pages = [f"<div class='page with-sidebar'>{story}</div>", f"<div class='menu'>{story}</div>",
+             f"{story}<article class='teaser'>Read on</article><div class='comment-list'><article>I think</article></div>",
+             f"<div class='site-footer'>About</div><main>{story}</main><aside><article>Aside</article></aside>"]
+    got = texts(spark, [(i, f"http://h{i}.example", f"<body>{p}</body>") for i, p in enumerate(pages)])
+    assert {i: t for i, (t, _) in got.items()} == dict.fromkeys(range(4), kept)
