@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import combinations, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -120,12 +121,22 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest doc_id.
 
-    Rows without a doc_id cannot be told apart and stay. Of rows that repeat a
-    doc_id one stays. Columns are unchanged.
+    Rows without a doc_id cannot be told apart and stay. Rows that share a doc_id
+    are told apart by their fingerprints, so a text that no other row is close to
+    stays whatever its doc_id. Columns are unchanged.
     """
-    groups = simhash_groups(docs.where("doc_id is not null"))
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
     named = docs.where("doc_id is not null")
-    first = (named.join(kept, named.doc_id == kept["_kept"], "left_semi")
-             .dropDuplicates(["doc_id"]))
-    return first.unionByName(docs.where("doc_id is null"))
+    groups = stored(simhash_groups(named), "near-copies")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id"), F.col("fingerprint").alias("_fp"))
+    repeated = groups.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_n")).where("_n > 1").select("_id")
+
+    @F.pandas_udf("string")
+    def hex_fingerprint(texts: pd.Series) -> pd.Series:
+        return pd.Series([f"{fingerprint((t or '').encode()) & (1 << 64) - 1:016x}" for t in texts], dtype=object)
+
+    same_id = named.doc_id == F.col("_id")
+    alone = named.join(first, same_id, "left_semi").join(repeated, same_id, "left_anti")
+    shared = (named.join(repeated, same_id, "left_semi").withColumn("_print", hex_fingerprint("text"))
+              .join(first, same_id & (F.col("_print") == F.col("_fp")), "left_semi")
+              .dropDuplicates(["doc_id", "_print"]).drop("_print"))
+    return alone.unionByName(shared).unionByName(docs.where("doc_id is null"))
