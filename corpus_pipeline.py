@@ -19,8 +19,9 @@ from starmart.llm.simhash import drop_near_copies
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the toxicity model scores at 0.5 or more."""
-    return toxicity_model(spark, sf_dir).score(docs).where("score < 0.5").select("row.*")
+    """Drop documents that the toxicity model scores at 0.5 or more; labels of one kind teach it nothing to drop."""
+    model = toxicity_model(spark, sf_dir)
+    return model.score(docs).where("score < 0.5").select("row.*") if model.machine else docs
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
