@@ -30,14 +30,23 @@ def is_weighted(fact: DataFrame) -> bool:
     return "w" in fact.columns
 
 
+def is_summed(fact: DataFrame) -> bool:
+    """Whether ``fact`` holds sums of fact rows (see ``summed``), which the reports below read like a fact."""
+    return "n" in fact.columns
+
+
 def rows_measure(fact: DataFrame) -> Column:
     """Number of fact rows: count, or sum of weights."""
+    if is_summed(fact):
+        return F.sum("n")
     if is_weighted(fact):
         return F.sum(F.col("w")).cast(COUNT_WEIGHTED)
     return F.count(F.lit(1))
 
 
 def sum_measure(fact: DataFrame, c: str, money: bool) -> Column:
+    if is_summed(fact):
+        return F.sum({"Quantity": "units", "Total": "revenue"}[c]).cast(MONEY_SUM if money else "bigint")
     if is_weighted(fact):
         out = F.sum(F.col(c) * F.col("w"))
         return out.cast(MONEY_SUM if money else COUNT_WEIGHTED)
@@ -47,6 +56,8 @@ def sum_measure(fact: DataFrame, c: str, money: bool) -> Column:
 
 def non_null_measure(fact: DataFrame, c: str) -> Column:
     """Number of non-null values of ``c`` (weighted when the fact is)."""
+    if is_summed(fact):
+        return F.sum("totals")
     if is_weighted(fact):
         return F.sum(F.when(F.col(c).isNotNull(), F.col("w"))).cast(COUNT_WEIGHTED)
     return F.count(F.col(c))
@@ -63,9 +74,9 @@ def genre_pairs(dim_tracks: DataFrame, bridge: DataFrame, genres: DataFrame,
     )
 
 
-def per_track(fact: DataFrame) -> DataFrame:
-    """Fact partials per track: rows, units, revenue and non-null totals."""
-    return fact.groupBy(F.col("dim_tracks_trackId").alias("trackId")).agg(
+def summed(fact: DataFrame, *keys: str | Column) -> DataFrame:
+    """Fact partials per key: rows, units, revenue and non-null totals. Sums of sums are sums again."""
+    return fact.groupBy(*keys).agg(
         rows_measure(fact).alias("n"),
         sum_measure(fact, "Quantity", money=False).alias("units"),
         sum_measure(fact, "Total", money=True).alias("revenue"),
@@ -73,6 +84,11 @@ def per_track(fact: DataFrame) -> DataFrame:
     )
 
 
+def per_track(fact: DataFrame) -> DataFrame:
+    """Fact partials per track: rows, units, revenue and non-null totals."""
+    return summed(fact, F.col("dim_tracks_trackId").alias("trackId"))
+
+
 def genre_track_sales_stats(fact: DataFrame, dim_tracks: DataFrame, bridge: DataFrame,
                             genres: DataFrame) -> DataFrame:
     """Units and revenue per (genre name, track name), highest revenue first."""
