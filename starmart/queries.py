@@ -31,6 +31,7 @@ from starmart.session import fresh_dir
 from starmart.sources import csv_io as CSV
 from starmart.sources import staging as S
 from starmart.streaming import lines as ST
+from starmart.streaming.live_sales import LiveSales
 
 RUN_DATE = "2024-12-31"
 # Catalog namespace in which refresh jobs make their refreshed tables current.
@@ -606,6 +607,15 @@ def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/fact").select(*ST.STREAM_FACT_COLUMNS)
 
 
+def stream_live_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per clock hour while invoices and lines arrive as two streams; the hours known at the end."""
+    src = S.SourceSet(spark, raw_dir=source_dir)
+    live = LiveSales(StarStore(spark, fresh_dir(spark, "live-sales")), src["store_customer"], src["track"])
+    streams = (ST.source_stream(spark, S.source_path(source_dir, name), name) for name in ("invoice", "invoice_line"))
+    live.run(*streams, checkpoint=fresh_dir(spark, "live-sales-progress"))
+    return live.read()
+
+
 def stream_genre_yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain revenue per genre and year over the line stream; return the result table."""
     root = fresh_dir(spark, "stream-genre-year")
