@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.approx import HLL_LG_K
 from starmart.plans.star_store import StarStore
+from starmart.session import fresh_dir
 
 TABLE = "daily_buyers"
 
@@ -47,14 +48,16 @@ def spans(daily: DataFrame, longest: int) -> DataFrame:
     ends = per_date.agg(F.min("date").alias("low"), F.max("date").alias("high"))
     # spans that begin before the first sale end on later dates, and none is longer than asked for
     calendar = ends.where("low is not null").select(F.explode(F.sequence("low", "high")).alias("date"))
-    level, days = calendar.join(per_date, "date", "left"), 1
-    out = level.withColumn("days", F.lit(days))
-    while 2 * days <= longest:
+    path, days = fresh_dir(daily.sparkSession, "buyer-spans"), 1
+    level = calendar.join(per_date, "date", "left")
+    while True:
+        level.write.parquet(f"{path}/days={days}")  # or each doubling would build all shorter spans twice
+        if 2 * days > longest:
+            return daily.sparkSession.read.parquet(path)
+        level = daily.sparkSession.read.parquet(f"{path}/days={days}")
         before = level.select(F.date_add("date", days).alias("date"), F.col("buyers").alias("earlier"))
         level = level.join(before, "date", "left").select("date", _merged(F.col("buyers"), F.col("earlier")).alias("buyers"))
         days *= 2
-        out = out.unionByName(level.withColumn("days", F.lit(days)))
-    return out
 
 
 def active_customers(daily: DataFrame, dates: DataFrame, lengths: Sequence[int]) -> DataFrame:
