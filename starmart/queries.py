@@ -22,12 +22,13 @@ from starmart.plans import customer_paths as CP
 from starmart.plans import dimensions as D
 from starmart.plans import pipeline as P
 from starmart.plans import facts as FX
+from starmart.plans import forecast as FC
 from starmart.plans import quality as QL
 from starmart.plans import refresh as RF
 from starmart.plans import reports as R
 from starmart.plans import royalties as RY
 from starmart.plans.star_store import StarStore
-from starmart.session import fresh_dir
+from starmart.session import fresh_dir, written
 from starmart.sources import csv_io as CSV
 from starmart.sources import staging as S
 from starmart.streaming import lines as ST
@@ -116,13 +117,6 @@ def staging_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ dimensions
 
-def written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write a job's table to a new folder below the shared work folder and read it back."""
-    path = fresh_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _dim(name: str):
     def job(spark: SparkSession, source_dir: str, as_of=RUN_DATE) -> DataFrame:
         return written(spark, Star(spark, source_dir, as_of)[name], name)
@@ -353,6 +347,21 @@ def composer_royalties(spark: SparkSession, source_dir: str) -> DataFrame:
     return written(spark, RY.composer_royalties(*sources), "composer_royalties")
 
 
+def genre_revenue_forecast(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+    """Each genre's forecast for the months of ``year`` beside what was then sold.
+
+    The fitted model is stored, and so is its total error beside that of
+    repeating the year before.
+    """
+    star = Star(spark, source_dir)
+    monthly = written(spark, FC.monthly_revenue(star.fact("dateId"), star["dim_date"], star["dim_track_genre"]),
+                      "genre_months")
+    model = written(spark, FC.fit(monthly, year), "genre_forecast_model")
+    forecast = written(spark, FC.compare(model, monthly, star["dim_genres"], year), "genre_revenue_forecast")
+    written(spark, FC.total_errors(forecast, monthly, year), "genre_forecast_errors")
+    return forecast
+
+
 def active_customers(spark: SparkSession, source_dir: str, lengths=(7, 30, 365)) -> DataFrame:
     """About how many different customers bought in the week, month and year up to each date."""
     star = Star(spark, source_dir)
