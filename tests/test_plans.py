@@ -40,3 +40,10 @@ def test_fact_numbering_stores_no_copy(spark, sf001):
     plan = _plan(Q._fact(Q.Star(spark, sf001)))
     assert "Scan ExistingRDD" not in plan
     assert "__key_range" in plan and "BroadcastHashJoin" in plan
+
+
+def test_cube_shuffles_no_row_once_per_subset(spark, sf001):
+    plan = _plan(Q.sales_cube(spark, sf001, by=("track_name", "customer_nationality", "year")))
+    # rows are repeated for their subsets after the shuffle, and those are summed where they are
+    assert "Expand" not in plan
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 3
