@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import MONEY_SUM
+from starmart.operators.keys import with_row_key
 from starmart.operators.topk import top_n_per_group
 from starmart.plans.reports import per_track
 from starmart.session import written
@@ -513,6 +514,27 @@ def tracks_sold_together(lines: DataFrame) -> DataFrame:
     )
 
 
+# A track that sells together with more tracks than this is scored once for all customers who have the same such
+# tracks. It changes the work, not the result.
+MANY_PARTNERS = 10_000
+
+
+def _shared_scores(own: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Scores of all tracks for each set of tracks that some customer of ``own`` has, best first.
+
+    Columns: shared (the set), TrackId, shared_score, shared_because_of and place, from 0 within the set.
+    """
+    spark = own.sparkSession
+    scores = written(spark, (
+        own.select("shared", F.explode("shared").alias("own")).distinct()
+        .join(pairs, "own").groupBy("shared", "TrackId")
+        .agg(F.sum("lift").alias("shared_score"), F.count(F.lit(1)).alias("shared_because_of"))
+        .withColumn("worst_first", -F.round("shared_score", 6))), "shared-scores")
+    numbered = written(spark, with_row_key(scores, "place", ("shared", "worst_first", "TrackId")), "shared-places")
+    first = numbered.groupBy("shared").agg(F.min("place").alias("first"))
+    return numbered.join(first, "shared").withColumn("place", F.col("place") - F.col("first")).drop("first", "worst_first")
+
+
 def track_suggestions(lines: DataFrame, invoices: DataFrame, n: int = 10, min_invoices: int = 2) -> DataFrame:
     """Up to ``n`` tracks per customer that they have not bought, best first.
 
@@ -520,17 +542,40 @@ def track_suggestions(lines: DataFrame, invoices: DataFrame, n: int = 10, min_in
     pairs that sold together on at least ``min_invoices`` invoices, so one chance
     meeting suggests nothing. Ties go to the smaller track id. Columns:
     customerId, rank, trackId, score, because_of (how many own tracks point to it).
+
+    A hit sells together with almost every track and almost everybody has it.
+    What such tracks add to the scores is the same for all who have them, so it
+    is summed and ordered once. Of that order a customer with ``k`` tracks needs
+    the first ``n + k``, since other tracks of theirs only raise a score.
     """
-    pairs = tracks_sold_together(lines).where(F.col("invoices") >= min_invoices)
-    both = pairs.select(F.col("track_a").alias("TrackId"), F.col("track_b").alias("trackId_2"), "lift").union(
-        pairs.select("track_b", "track_a", "lift"))
-    owned = (_baskets(lines).join(invoices.select("InvoiceId", "CustomerId"), "InvoiceId")
-             .select("CustomerId", "TrackId").distinct())
+    spark = lines.sparkSession
+    sold = tracks_sold_together(lines).where(F.col("invoices") >= min_invoices).select("track_a", "track_b", "lift")
+    sold = written(spark, sold, "track-pairs")
+    pairs = sold.toDF("own", "TrackId", "lift").union(sold.select("track_b", "track_a", "lift"))
+    owned = written(spark, _baskets(lines).join(invoices.select("InvoiceId", "CustomerId"), "InvoiceId")
+                    .select("CustomerId", "TrackId").distinct(), "owned-tracks")
+    hits = written(spark, pairs.groupBy("own").count().where(F.col("count") > MANY_PARTNERS).select("own"), "hit-tracks")
+
+    own = owned.withColumnRenamed("TrackId", "own")
+    with_hits = own.join(hits.withColumn("hit", F.col("own")), "own", "left").groupBy("CustomerId").agg(
+        F.sort_array(F.collect_list("hit")).alias("shared"), F.count(F.lit(1)).alias("k")).where(F.size("shared") > 0)
+    with_hits = written(spark, with_hits, "customers-with-hits")
+    shared = written(spark, _shared_scores(with_hits, pairs.join(hits, "own", "left_semi")), "shared-scores")
+    leading = (
+        with_hits.select("CustomerId", "shared", F.explode(F.sequence(F.lit(0), F.col("k") + n - 1)).alias("place"))
+        .join(shared.hint("merge"), ["shared", "place"])
+        .select("CustomerId", "TrackId", F.lit(0.0).alias("lift"), F.lit(None).cast("bigint").alias("own"))
+    )
     scored = (
-        owned.join(both, "TrackId").groupBy("CustomerId", F.col("trackId_2").alias("TrackId"))
-        .agg(F.sum("lift").alias("score"), F.count(F.lit(1)).alias("because_of"))
+        own.join(pairs.join(hits, "own", "left_anti"), "own").select("CustomerId", "TrackId", "lift", "own")
+        .union(leading).groupBy("CustomerId", "TrackId")
+        .agg(F.sum("lift").alias("score"), F.count("own").alias("because_of"))
         .join(owned, ["CustomerId", "TrackId"], "left_anti")
-        .withColumn("score", F.round("score", 6))  # sums in another order must not change the ranks
+        .join(with_hits.drop("k"), "CustomerId", "left")
+        .join(shared.drop("place").hint("merge"), ["shared", "TrackId"], "left")
+        # sums in another order must not change the ranks
+        .withColumn("score", F.round(F.col("score") + F.coalesce("shared_score", F.lit(0.0)), 6))
+        .withColumn("because_of", F.col("because_of") + F.coalesce("shared_because_of", F.lit(0)))
     )
     best = Window.partitionBy("CustomerId").orderBy(F.desc("score"), F.asc("TrackId"))
     return (scored.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= n)
