@@ -2,7 +2,8 @@
 
 What the reports need of past sales is kept as sums: per track and year, per
 employee and per customer. A batch is summed alike and added to them, so its
-cost follows the batch and the catalogue, not the history of sales. The rows
+cost follows the batch and the catalogue, not the history of sales. The batch
+is stored once before it is summed in these three ways. The rows
 that a batch added to a report or changed in it are stored for dashboards.
 Sums, reports and the list of finished batches switch together.
 """
@@ -18,6 +19,7 @@ from starmart.functions.columns import MONEY_SUM
 from starmart.plans import reports as R
 from starmart.plans.report_views import REPORT_NAMES
 from starmart.plans.star_store import StarStore
+from starmart.session import written
 
 SUMS = {"sums_by_track": ("dim_tracks_trackId", "dateId"), "sums_by_employee": ("employeeId",),
         "sums_by_customer": ("customerId",)}
@@ -77,7 +79,8 @@ class StoredReports:
         if part in parts.get(FINISHED, []):
             return self.summary(batch).limit(0)
         now, sums = dict(parts), {}
-        sales = self._by_year(sales)
+        unread = ("InvoiceId", "InvoiceLineId", "UnitPrice")
+        sales = written(self.store.spark, self._by_year(sales).drop(*unread), "batch-sales")
         for table, keys in SUMS.items():
             total = R.summed(sales, *keys)
             if parts:
