@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from starmart import queries as Q
+from starmart.plans import refresh as RF
 from starmart.plans.report_refresh import StoredReports
 from starmart.plans.star_store import StarStore
 from starmart.session import fresh_dir
@@ -25,3 +26,9 @@ def test_reports_derive_a_batch_once(spark, sf001):
     sales, derived = counted(star.fact("dateId"))
     StoredReports(StarStore(spark, fresh_dir(spark, "reports")), star.dims).add(1, sales)
     assert derived.value == star.fact().count() > 0
+
+
+def test_an_append_derives_a_batch_once(spark, sf001):
+    sales, derived = counted(Q.Star(spark, sf001).fact_rows)
+    stored = RF.append_fact_batch(spark, fresh_dir(spark, "fact"), sales, "first")
+    assert derived.value == stored.count() > 0
