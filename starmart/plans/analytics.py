@@ -488,14 +488,20 @@ def _baskets(lines: DataFrame) -> DataFrame:
     return lines.select("InvoiceId", "TrackId").distinct()
 
 
+# Invoice lines per task in which tracks are paired. Pairs hardly repeat within a task, so each takes up memory there.
+BASKET_TASK_ROWS = 500_000
+
+
 def tracks_sold_together(lines: DataFrame) -> DataFrame:
     """Pairs of tracks on common invoices, with how far they exceed chance (lift).
 
     Pairs are formed within an invoice, so their number follows the invoices'
     lengths and not the tracks' popularity; the hit track is on many invoices,
-    but each adds only its own few pairs.
+    but each adds only its own few pairs. The lines are stored and dealt out by
+    their number, so more sales make more tasks and not larger ones.
     """
-    held = _baskets(lines)
+    stored = written(lines.sparkSession, lines.select("InvoiceId", "TrackId"), "basket-lines")
+    held = _baskets(stored.repartition(stored.count() // BASKET_TASK_ROWS + 1, "InvoiceId"))
     per_track = held.groupBy("TrackId").agg(F.count(F.lit(1)).alias("n"))
     total = held.select("InvoiceId").distinct().agg(F.count(F.lit(1)).alias("total"))
     pairs = (

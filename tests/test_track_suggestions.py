@@ -52,3 +52,13 @@ def test_a_hit_is_not_paired_with_each_of_its_buyers(spark):
     assert found.count() == 6_000
     # the scores that the hit gives are read from a table of one row per track
     assert "shared_score" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_more_lines_are_paired_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(A, "BASKET_TASK_ROWS", 10)
+    # track 0 is on all 20 invoices, tracks 1 to 4 on 5 each; one line is repeated
+    lines = spark.range(20).selectExpr("id as InvoiceId", "explode(array(0L, 1 + id % 4)) as TrackId")
+    found = A.tracks_sold_together(lines.union(lines.limit(1)))
+    assert sorted(map(tuple, found.collect())) == [(0, b, 5, 20, 5, 1.0) for b in range(1, 5)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [InvoiceId" in plan and "], 5" in plan
