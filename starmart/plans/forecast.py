@@ -11,10 +11,9 @@ from starmart.functions.columns import MONEY_SUM, money_sum
 def monthly_revenue(fact: DataFrame, dim_date: DataFrame, bridge: DataFrame) -> DataFrame:
     """Revenue per genre, year and month with sales; null if none of the month's sales has a value."""
     per_track = (
-        fact.where("dateId is not null").groupBy("dateId", "dim_tracks_trackId").agg(money_sum(F.col("Total")).alias("revenue"))
-        .join(dim_date.select("dateId", "year", "month"), "dateId")
+        fact.join(F.broadcast(dim_date.select("dateId", "year", "month")), "dateId")
         .groupBy(F.col("dim_tracks_trackId").alias("dim_track_trackId"), "year", "month")
-        .agg(money_sum(F.col("revenue")).alias("revenue"))
+        .agg(money_sum(F.col("Total")).alias("revenue"))
     )
     return (per_track.join(bridge, "dim_track_trackId").groupBy(F.col("dim_genre_genreId").alias("genreId"), "year", "month")
             .agg(money_sum(F.col("revenue")).alias("revenue")))

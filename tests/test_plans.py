@@ -4,6 +4,7 @@ products, and no one-partition window over the fact."""
 from __future__ import annotations
 
 from starmart import queries as Q
+from starmart.plans import forecast as FC
 
 
 def _plan(df) -> str:
@@ -47,3 +48,10 @@ def test_cube_shuffles_no_row_once_per_subset(spark, sf001):
     # rows are repeated for their subsets after the shuffle, and those are summed where they are
     assert "Expand" not in plan
     assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 3
+
+
+def test_sales_are_summed_by_month_at_once(spark, sf001):
+    star = Q.Star(spark, sf001)
+    months = _plan(FC.monthly_revenue(star.fact("dateId"), star["dim_date"], star["dim_track_genre"]))
+    # sums per day would be nearly as many rows as the lines
+    assert "HashAggregate" in months and "keys=[dateId" not in months
