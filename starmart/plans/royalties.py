@@ -22,9 +22,8 @@ def _credited_sales(fact: DataFrame, track: DataFrame, dim_date: DataFrame) -> D
     """
     credits = track.select(F.col("TrackId").alias("dim_tracks_trackId"),
                            F.coalesce(credited_names(F.col("Composer")), F.array().cast("array<string>")).alias("names"))
-    per_day = fact.where("dateId is not null").groupBy("dateId", "dim_tracks_trackId", "Total").agg(F.count("*").alias("n"))
-    return (per_day.join(dim_date.select("dateId", "year", "quarter"), "dateId")
-            .groupBy("dim_tracks_trackId", "year", "quarter", "Total").agg(F.sum("n").alias("n"))
+    quarters = F.broadcast(dim_date.select("dateId", "year", "quarter"))
+    return (fact.join(quarters, "dateId").groupBy("dim_tracks_trackId", "year", "quarter", "Total").agg(F.count("*").alias("n"))
             .join(credits, "dim_tracks_trackId"))
 
 
@@ -41,6 +40,8 @@ def composer_royalties(fact: DataFrame, track: DataFrame, dim_date: DataFrame) -
     return (
         sold.where("names_n > 0").withColumn("micros", share * F.col("n"))
         .select(F.explode("names").alias("composer"), "year", "quarter", "dim_tracks_trackId", "n", "micros")
+        # hardly any of these rows add up before they are shuffled, so no task holds sums of them until then
+        .repartition("composer", "year", "quarter", "dim_tracks_trackId")
         .groupBy("composer", "year", "quarter", "dim_tracks_trackId").agg(F.sum("n").alias("n"), F.sum("micros").alias("micros"))
         .groupBy("composer", "year", "quarter")
         .agg(F.count("*").alias("tracks"), F.sum("n").alias("sales_rows"),

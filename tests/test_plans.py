@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from starmart import queries as Q
 from starmart.plans import forecast as FC
+from starmart.plans import royalties as RY
 
 
 def _plan(df) -> str:
@@ -50,8 +51,10 @@ def test_cube_shuffles_no_row_once_per_subset(spark, sf001):
     assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 3
 
 
-def test_sales_are_summed_by_month_at_once(spark, sf001):
+def test_sales_are_summed_by_month_and_quarter_at_once(spark, sf001):
     star = Q.Star(spark, sf001)
     months = _plan(FC.monthly_revenue(star.fact("dateId"), star["dim_date"], star["dim_track_genre"]))
-    # sums per day would be nearly as many rows as the lines
-    assert "HashAggregate" in months and "keys=[dateId" not in months
+    statements = _plan(RY.composer_royalties(star.fact("dateId"), star.src["track"], star["dim_date"]))
+    for plan in (months, statements):  # sums per day would be nearly as many rows as the lines
+        assert "HashAggregate" in plan and "keys=[dateId" not in plan
+    assert "REPARTITION_BY_COL" in statements
