@@ -44,6 +44,14 @@ def test_fact_numbering_stores_no_copy(spark, sf001):
     assert "__key_range" in plan and "BroadcastHashJoin" in plan
 
 
+def test_fact_key_ranges_are_looked_up_per_invoice(spark, sf001):
+    fact = Q._fact(Q.Star(spark, sf001))
+    lookups = [line for line in fact._jdf.queryExecution().optimizedPlan().toString().splitlines()
+               if "lambdafunction" in line and "InvoiceId" in line]
+    # the lines, several per invoice, carry the range that was found for their invoice
+    assert lookups and not any("InvoiceLineId" in line for line in lookups)
+
+
 def test_cube_shuffles_no_row_once_per_subset(spark, sf001):
     plan = _plan(Q.sales_cube(spark, sf001, by=("track_name", "customer_nationality", "year")))
     # rows are repeated for their subsets after the shuffle, and those are summed where they are
